@@ -75,14 +75,14 @@ def kickoff_from_text(c) -> Column:
 
     matched = text.rlike(_KICKOFF_TEXT)
     month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.lower(part(1))).cast("int")
-    hour12 = part(4).cast("int")
-    minute = part(5).cast("int")
+    hour12 = part(4).try_cast("int")
+    minute = part(5).try_cast("int")
     pm = F.lower(part(6)) == F.lit("pm")
     hour = (hour12 % 12) + F.when(pm, 12).otherwise(0)
     valid = matched & (month > 0) & hour12.between(1, 12) & minute.between(0, 59)
     return F.when(
         valid,
         F.try_make_timestamp(
-            part(3).cast("int"), month, part(2).cast("int"), hour, minute, F.lit(0), F.lit("UTC")
+            part(3).try_cast("int"), month, part(2).try_cast("int"), hour, minute, F.lit(0), F.lit("UTC")
         ),
     )

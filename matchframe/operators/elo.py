@@ -39,7 +39,7 @@ def team_pools(matches: DataFrame, *, max_rounds: int = 64) -> DataFrame:
         F.col("a").isNotNull() & F.col("b").isNotNull()
     )
     edges = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    edges = cut_lineage(edges)
+    edges = cut_lineage(edges, "team_edges")
     labels = edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("pool")).withColumnRenamed("a", "team")
     for _ in range(max_rounds):
         proposed = (
@@ -50,7 +50,7 @@ def team_pools(matches: DataFrame, *, max_rounds: int = 64) -> DataFrame:
         nxt = labels.join(proposed, "team", "left").select(
             "team", F.least("pool", F.coalesce("cand", "pool")).alias("pool"), (F.col("cand") < F.col("pool")).alias("_changed")
         )
-        nxt = cut_lineage(nxt)
+        nxt = cut_lineage(nxt, "team_pools")
         changed = nxt.where("_changed").limit(1).count()
         labels = nxt.select("team", "pool")
         if changed == 0:

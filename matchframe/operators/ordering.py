@@ -61,18 +61,19 @@ def skip_first(df: DataFrame, n: int, *, keep_all_when_short: bool = True, order
     return df.where(keep)
 
 
-def time_split(df: DataFrame, *, train: float = 0.6, validation: float = 0.2) -> DataFrame:
+def time_split(df: DataFrame, *, train: float = 0.6, validation: float = 0.2, pos_col: str = "pos") -> DataFrame:
     """M2: ``pos`` in (date, match_id) order and split train / validation / test by position.
 
     Cut points are ``floor(N * train)`` and ``floor(N * (train + validation))``
     in exact integer arithmetic (fractions with denominator 1000).
     """
-    indexed = chronological_index(df, index_col="pos")
+    indexed = chronological_index(df, index_col=pos_col)
     total = df.agg(F.count(F.lit(1)).alias("n")).scalar()
     t_num = round(train * 1000)
     v_num = round((train + validation) * 1000)
     # N * t_num is an exact integer, so the correctly rounded quotient floors exactly.
     train_cut = F.floor((total * F.lit(t_num)).cast("long") / F.lit(1000))
     val_cut = F.floor((total * F.lit(v_num)).cast("long") / F.lit(1000))
-    split = F.when(F.col("pos") < train_cut, "train").when(F.col("pos") < val_cut, "validation").otherwise("test")
+    pos = F.col(pos_col)
+    split = F.when(pos < train_cut, "train").when(pos < val_cut, "validation").otherwise("test")
     return indexed.withColumn("split", split)

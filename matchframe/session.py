@@ -18,9 +18,13 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "matchframe", **conf: str) -> SparkSession:
-    """Create (or reuse) a session with the settings the library expects."""
+def build_session(
+    master: str = "local[*]", app_name: str = "matchframe", driver_memory: str | None = "8g", **conf: str
+) -> SparkSession:
+    """Create (or reuse) a local session with the settings the library expects."""
     builder = SparkSession.builder.master(master).appName(app_name)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -62,7 +66,15 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/matchframe/{job}/{stamp}_{uuid.uuid4().hex[:8]}"
 
 
-def cut_lineage(df):
-    """Reliable checkpoint into the shared folder (survives executor loss)."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df, name: str = "stage"):
+    """Write ``df`` as a parquet table in the shared folder and read it back.
+
+    Used where several branches of a job read the same intermediate result:
+    they then scan compressed columns (with pruning and pushdown) instead of
+    re-running its lineage, and a lost executor costs a re-read, not a
+    recomputation of everything upstream.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
