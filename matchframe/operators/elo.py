@@ -6,8 +6,7 @@ pools of teams that never meet: a match only touches the ratings of teams in
 its connected component of the "has played" graph.  The job therefore
 
 1. labels each team with its connected component (iterative minimum-label
-   propagation over the distinct team pairs, lineage cut by a reliable
-   checkpoint every round), unless the caller already knows a pool key;
+   propagation with pointer jumping over the distinct team pairs), unless the caller already knows a pool key;
 2. hash-partitions the narrow match rows ``(match_id, date, home, away,
    result)`` by pool and sorts them within partitions by ``(pool, date,
    match_id)``;
@@ -33,28 +32,49 @@ from matchframe.session import cut_lineage
 ELO_SCHEMA = "match_id long, home_elo double, away_elo double, elo_diff double"
 
 
-def team_pools(matches: DataFrame, *, max_rounds: int = 64) -> DataFrame:
-    """(team, pool) where pool is the smallest team name of its connected component."""
+def team_pools(matches: DataFrame, *, max_rounds: int = 64, write_every: int = 4) -> DataFrame:
+    """(team, pool) where pool is the smallest team name of its connected component.
+
+    Each round takes the smallest label among a team's neighbours, then jumps
+    to the label of that label (pointer jumping), so the number of rounds
+    grows with the logarithm of the component diameter.  Rounds are kept in
+    memory and written to the shared folder every ``write_every`` rounds to cut
+    the lineage.
+    """
     pairs = matches.select(F.col("home_team").alias("a"), F.col("away_team").alias("b")).where(
         F.col("a").isNotNull() & F.col("b").isNotNull()
     )
-    edges = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    edges = cut_lineage(edges, "team_edges")
+    edges = cut_lineage(pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(),
+                        "team_edges")
     labels = edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("pool")).withColumnRenamed("a", "team")
-    for _ in range(max_rounds):
-        proposed = (
+    labels = cut_lineage(labels, "team_pools")
+    held = []
+    for i in range(max_rounds):
+        cand = (
             edges.join(labels, edges["a"] == labels["team"])
             .groupBy(edges["b"].alias("team"))
             .agg(F.min("pool").alias("cand"))
         )
-        nxt = labels.join(proposed, "team", "left").select(
-            "team", F.least("pool", F.coalesce("cand", "pool")).alias("pool"), (F.col("cand") < F.col("pool")).alias("_changed")
+        step = labels.join(cand, "team", "left").select(
+            "team", F.least("pool", F.coalesce("cand", "pool")).alias("pool")
+        )
+        ref = step.select(F.col("team").alias("_t"), F.col("pool").alias("_p"))
+        jumped = step.join(ref, step["pool"] == ref["_t"], "left").select(
+            "team", F.least("pool", F.coalesce("_p", "pool")).alias("pool")
         )
-        nxt = cut_lineage(nxt, "team_pools")
-        changed = nxt.where("_changed").limit(1).count()
-        labels = nxt.select("team", "pool")
+        if (i + 1) % write_every == 0:
+            nxt = cut_lineage(jumped, "team_pools")
+        else:
+            nxt = jumped.persist()
+            held.append(nxt)
+        prev = labels.select(F.col("team").alias("_t"), F.col("pool").alias("_old"))
+        changed = nxt.join(prev, nxt["team"] == prev["_t"]).where(F.col("pool") != F.col("_old")).limit(1).count()
+        labels = nxt
         if changed == 0:
-            return labels
+            final = cut_lineage(labels, "team_pools")
+            for df in held:
+                df.unpersist()
+            return final
     raise RuntimeError("team pools did not converge")
 
 

@@ -19,7 +19,6 @@ standardised scale.
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -63,6 +62,33 @@ class LinearModel:
         return F.exp(eta) if self.link == "log" else eta
 
 
+def partial_sums(df: DataFrame, columns: list[str], block, size: int) -> np.ndarray:
+    """Sum a fixed-length vector statistic over all rows, computed per partition with NumPy.
+
+    ``block(matrix)`` maps an (rows x columns) float block to a length-``size``
+    vector; blocks are summed inside each task, the per-task vectors are summed
+    by a small ``groupBy`` on the vector index, and only ``size`` numbers reach
+    the driver (a tree aggregation, like MLlib's).
+    """
+    import pandas as pd
+
+    def run(batches):
+        acc = None
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            part = block(pdf.to_numpy(dtype=float))
+            acc = part if acc is None else acc + part
+        if acc is not None:
+            yield pd.DataFrame({"i": np.arange(size, dtype=np.int32), "v": acc})
+
+    parts = df.select(*columns).mapInPandas(run, "i int, v double")
+    out = np.zeros(size)
+    for row in parts.groupBy("i").agg(F.sum("v").alias("v")).collect():
+        out[row["i"]] = row["v"]
+    return out
+
+
 def fit_scaling(train: DataFrame, features: list[str], weights: dict[str, float] | None = None) -> Scaling:
     """M3 + M5: weights, then training mean and population deviation (scale 1 when 0)."""
     weights = weights or {}
@@ -95,34 +121,36 @@ class Moments:
 
 
 def training_moments(train: DataFrame, scaling: Scaling) -> Moments:
-    """One distributed aggregation of the sufficient statistics of both targets."""
-    z = [scaling.z(f) for f in scaling.features]
-    p = len(z)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(z[i]).alias(f"z{i}") for i in range(p)]
-    aggs += [F.sum(z[i] * z[j]).alias(f"zz{i}_{j}") for i in range(p) for j in range(i, p)]
-    for t, col in TARGETS:
-        y = F.col(col)
-        aggs += [F.sum(y).alias(f"y_{t}"), F.sum(y * y).alias(f"yy_{t}")]
-        aggs += [F.sum(z[i] * y).alias(f"zy{i}_{t}") for i in range(p)]
-    r = train.agg(*aggs).first()
-    n = int(r["n"])
+    """One distributed pass over the standardised training rows for both targets' statistics."""
+    p = len(scaling.features)
+    k = len(TARGETS)
+    size = 1 + p + p * p + k + k + p * k
+
+    def block(m: np.ndarray) -> np.ndarray:
+        z, y = m[:, :p], m[:, p:]
+        return np.concatenate([
+            [len(m)], z.sum(0), (z.T @ z).ravel(), y.sum(0), (y * y).sum(0), (z.T @ y).ravel(),
+        ])
+
+    rows = train.select(*scaling.z_columns(), *[F.col(c).alias(f"_y_{t}") for t, c in TARGETS])
+    v = partial_sums(rows, rows.columns, block, size)
+    n = int(round(v[0]))
     if n == 0:
         raise ValueError("no training rows")
-    sz = np.array([r[f"z{i}"] for i in range(p)], dtype=float)
-    zz = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            zz[i, j] = zz[j, i] = r[f"zz{i}_{j}"]
+    o = 1
+    sz = v[o:o + p]; o += p
+    zz = v[o:o + p * p].reshape(p, p); o += p * p
+    sy = v[o:o + k]; o += k
+    syy = v[o:o + k]; o += k
+    szy = v[o:o + p * k].reshape(p, k)
     mz = sz / n
     zz_c = zz - n * np.outer(mz, mz)
     mean_y, zy, yy = {}, {}, {}
-    for t, _ in TARGETS:
-        sy = float(r[f"y_{t}"])
-        my = sy / n
+    for j, (t, _) in enumerate(TARGETS):
+        my = sy[j] / n
         mean_y[t] = my
-        zy[t] = np.array([r[f"zy{i}_{t}"] for i in range(p)], dtype=float) - n * mz * my
-        yy[t] = float(r[f"yy_{t}"]) - n * my * my
+        zy[t] = szy[:, j] - n * mz * my
+        yy[t] = syy[j] - n * my * my
     return Moments(n, mz, zz_c, mean_y, zy, yy)
 
 
@@ -214,50 +242,40 @@ def fit_poisson(train: DataFrame, scaling: Scaling, alpha: float = 1.0, *, max_i
     """
     rows = cut_lineage(train.select(*scaling.z_columns(), *[F.col(c) for _, c in TARGETS]), "poisson_rows")
     p = len(scaling.features)
-    zs = [F.col(f) for f in scaling.features]
+
+    cols = list(scaling.features) + [c for _, c in TARGETS]
+    k = len(TARGETS)
+    per_target = 1 + (p + 1) + (p + 1) * (p + 1)
 
     def evaluate(params: dict[str, tuple[float, np.ndarray]]):
-        # η and μ are projected once per row; the aggregate then only multiplies columns.
-        # The coefficients travel as one array value, not as inlined constants, so
-        # every Newton step reuses the same generated code.
-        etas = []
-        for t, _ in TARGETS:
-            b, w = params[t]
-            theta = F.from_json(F.lit(json.dumps([float(b), *[float(x) for x in w]])), "array<double>")
-            eta = theta[0]
-            for j in range(p):
-                eta = eta + theta[j + 1] * zs[j]
-            etas.append(eta.alias(f"_eta_{t}"))
-        scored = rows.select("*", *etas).select(
-            "*", *[F.exp(F.col(f"_eta_{t}")).alias(f"_mu_{t}") for t, _ in TARGETS]
-        )
-        aggs = [F.count(F.lit(1)).alias("n")]
-        for t, ycol in TARGETS:
-            y, eta, mu = F.col(ycol), F.col(f"_eta_{t}"), F.col(f"_mu_{t}")
-            aggs += [F.sum(mu - y * eta).alias(f"obj_{t}"), F.sum(mu).alias(f"mu_{t}"), F.sum(mu - y).alias(f"g_{t}")]
-            aggs += [F.sum((mu - y) * zs[j]).alias(f"g{j}_{t}") for j in range(p)]
-            aggs += [F.sum(mu * zs[j]).alias(f"h{j}_{t}") for j in range(p)]
-            aggs += [F.sum(mu * zs[i] * zs[j]).alias(f"h{i}_{j}_{t}") for i in range(p) for j in range(i, p)]
-        r = scored.agg(*aggs).first()
-        n = r["n"]
+        theta = [np.concatenate([[params[t][0]], params[t][1]]) for t, _ in TARGETS]
+
+        def block(m: np.ndarray) -> np.ndarray:
+            x1 = np.hstack([np.ones((len(m), 1)), m[:, :p]])
+            out = []
+            for j in range(k):
+                y = m[:, p + j]
+                eta = x1 @ theta[j]
+                mu = np.exp(eta)
+                out += [np.array([np.sum(mu - y * eta)]), x1.T @ (mu - y), (x1.T @ (mu[:, None] * x1)).ravel()]
+            return np.concatenate(out)
+
+        v = partial_sums(rows, cols, block, k * per_target)
+        n = n_rows
         out = {}
-        for t, _ in TARGETS:
+        for j, (t, _) in enumerate(TARGETS):
             _, w = params[t]
-            obj = r[f"obj_{t}"] / n + 0.5 * alpha * float(w @ w)
-            grad = np.empty(p + 1)
-            grad[0] = r[f"g_{t}"] / n
-            grad[1:] = np.array([r[f"g{j}_{t}"] for j in range(p)]) / n + alpha * w
-            hess = np.empty((p + 1, p + 1))
-            hess[0, 0] = r[f"mu_{t}"] / n
-            for j in range(p):
-                hess[0, j + 1] = hess[j + 1, 0] = r[f"h{j}_{t}"] / n
-                for k in range(j, p):
-                    hess[j + 1, k + 1] = hess[k + 1, j + 1] = r[f"h{j}_{k}_{t}"] / n
+            base = j * per_target
+            obj = v[base] / n + 0.5 * alpha * float(w @ w)
+            grad = v[base + 1: base + 2 + p] / n
+            grad[1:] += alpha * w
+            hess = v[base + 2 + p: base + per_target].reshape(p + 1, p + 1) / n
             hess[1:, 1:] += alpha * np.eye(p)
             out[t] = (obj, grad, hess)
         return out
 
-    means = rows.agg(*[F.avg(c).alias(t) for t, c in TARGETS]).first()
+    means = rows.agg(F.count(F.lit(1)).alias("_n"), *[F.avg(c).alias(t) for t, c in TARGETS]).first()
+    n_rows = means["_n"]
     params = {t: (float(np.log(max(means[t], 1e-12))), np.zeros(p)) for t, _ in TARGETS}
     state = evaluate(params)
     step_scale = {t: 1.0 for t, _ in TARGETS}
