@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchframe.operators.grading import BUCKETS, DRAW_MARGIN
+from matchframe.operators.stats import exact_median
 
 OU_CHANCE = 0.5
 ML_CHANCE = 0.333  # the three-way chance level, as the literal 0.333
@@ -116,12 +117,14 @@ def moneyline_accuracy(g: DataFrame) -> DataFrame:
 def error_distribution(g: DataFrame) -> DataFrame:
     basic = g.groupBy("model").agg(
         F.avg("prediction_error").alias("avg_error"),
-        F.median("prediction_error").alias("median_error"),
         F.stddev_pop("prediction_error").alias("std_error"),
         F.min("prediction_error").alias("min_error"),
         F.max("prediction_error").alias("max_error"),
     )
-    return basic.select("model", "avg_error", "median_error", "std_error", "min_error", "max_error")
+    med = exact_median(g, ["model"], "prediction_error").withColumnRenamed("median", "median_error")
+    return basic.join(F.broadcast(med), "model", "left").select(
+        "model", "avg_error", "median_error", "std_error", "min_error", "max_error"
+    )
 
 
 def error_percentiles_approx(g: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -273,11 +276,11 @@ def compare_models(g: DataFrame) -> DataFrame:
         F.avg("ou_correct").alias("ou_accuracy"),
         F.avg("moneyline_correct").alias("ml_accuracy"),
         F.avg("prediction_error").alias("avg_error"),
-        F.median("prediction_error").alias("median_error"),
         F.count_if(is_a).cast("long").alias("type_a_count"),
         F.coalesce(F.avg(F.when(is_a, F.col("ou_correct"))), F.lit(0.0)).alias("type_a_accuracy"),
     )
-    return per.select(
+    med = exact_median(g, ["model"], "prediction_error").withColumnRenamed("median", "median_error")
+    return per.join(F.broadcast(med), "model", "left").select(
         "model", "total_mae", "total_rmse", "total_r2", "home_mae", "away_mae", "home_acc_05", "away_acc_05",
         "ou_accuracy", ((F.col("ou_accuracy") - OU_CHANCE) * 100).alias("ou_edge"),
         "ml_accuracy", ((F.col("ml_accuracy") - ML_CHANCE) * 100).alias("ml_edge"),

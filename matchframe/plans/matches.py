@@ -65,15 +65,22 @@ def judged_a(raw: DataFrame) -> DataFrame:
     return with_reject_reason(C.with_market_columns(canonical_a(raw), "a"), "a")
 
 
+def finish_clean_b(kept: DataFrame) -> DataFrame:
+    """Kept layout B lines -> the cleaned table (optional statistics filled, fixed column order)."""
+    return C.fill_optional_stats(kept).select(*CANONICAL_B_COLUMNS, *MARKET_B_COLUMNS)
+
+
+def finish_clean_a(kept: DataFrame) -> DataFrame:
+    return kept.select(*CANONICAL_A_COLUMNS, *MARKET_A_COLUMNS)
+
+
 def clean_b(raw: DataFrame) -> DataFrame:
     """Strictly cleaned layout B matches (optional statistics filled)."""
-    kept = judged_b(raw).where(F.col("reject_reason").isNull())
-    return C.fill_optional_stats(kept).select(*CANONICAL_B_COLUMNS, *MARKET_B_COLUMNS)
+    return finish_clean_b(judged_b(raw).where(F.col("reject_reason").isNull()))
 
 
 def clean_a(raw: DataFrame) -> DataFrame:
-    kept = judged_a(raw).where(F.col("reject_reason").isNull())
-    return kept.select(*CANONICAL_A_COLUMNS, *MARKET_A_COLUMNS)
+    return finish_clean_a(judged_a(raw).where(F.col("reject_reason").isNull()))
 
 
 def clean_matches_b(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,6 +24,7 @@ from matchframe.operators import metrics as MT
 from matchframe.operators import models as MD
 from matchframe.operators.elo import elo_ratings
 from matchframe.operators.ordering import first_rows, skip_first, time_split
+from matchframe.operators.stats import exact_median
 from matchframe.plans import matches as M
 from matchframe.plans.profiles import PROFILES, Profile
 from matchframe.session import cut_lineage, run_dir
@@ -158,8 +159,11 @@ def fit_profile(profile: Profile, split: DataFrame) -> tuple[Fitted, DataFrame]:
     train = split.where(F.col("split") == "train")
     medians: dict[str, float] = {}
     if profile.impute_median:
-        row = train.agg(*[F.median(f).alias(f) for f in profile.features]).first()
-        medians = {f: (float(row[f]) if row[f] is not None else None) for f in profile.features}
+        long = train.select(F.inline(F.array(*[
+            F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in profile.features
+        ])))
+        found = {r["feature"]: r["median"] for r in exact_median(long, ["feature"], "value").collect()}
+        medians = {f: found.get(f) for f in profile.features}
         split = _impute(split, medians)
         train = split.where(F.col("split") == "train")
     scaling = MD.fit_scaling(train, profile.features, profile.weights)

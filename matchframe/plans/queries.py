@@ -23,6 +23,7 @@ from matchframe.operators.forecasts import forecast_scores as _forecast_scores
 from matchframe.operators.ordering import chronological_index as _chrono
 from matchframe.operators.ordering import first_rows, skip_first
 from matchframe.operators.ordering import time_split as _time_split
+from matchframe.operators.stats import exact_median
 from matchframe.plans import matches as M
 from matchframe.plans import pipeline as P
 from matchframe.plans.profiles import PROFILES
@@ -102,24 +103,24 @@ def cleaning_ledger_a(spark: SparkSession, folder: str) -> DataFrame:
     return CL.cleaning_ledger(reject_reasons_a(spark, folder))
 
 
-def _write_clean(spark: SparkSession, judged: DataFrame, clean: DataFrame, job: str) -> DataFrame:
+def _write_clean(spark: SparkSession, judged: DataFrame, finish, job: str) -> DataFrame:
+    """Parse once: the judged lines are written, then the table and the ledger are derived from them."""
     out = run_dir(spark, job)
-    judged = judged.select("match_id", "reject_reason")
-    clean.write.mode("errorifexists").parquet(f"{out}/matches")
-    CL.cleaning_ledger(judged).coalesce(1).write.mode("errorifexists").parquet(f"{out}/ledger")
+    judged.write.mode("errorifexists").parquet(f"{out}/judged")
+    lines = spark.read.parquet(f"{out}/judged")
+    finish(lines.where(F.col("reject_reason").isNull())).write.mode("errorifexists").parquet(f"{out}/matches")
+    CL.cleaning_ledger(lines.select("reject_reason")).coalesce(1).write.mode("errorifexists").parquet(f"{out}/ledger")
     return spark.read.parquet(f"{out}/matches")
 
 
 def clean_matches_b(spark: SparkSession, folder: str) -> DataFrame:
     """Strictly cleaned layout B matches with market columns, written with their drop ledger."""
-    raw = M.raw_matches_b(spark, folder)
-    return _write_clean(spark, M.judged_b(raw), M.clean_b(raw), "clean_matches_b")
+    return _write_clean(spark, M.judged_b(M.raw_matches_b(spark, folder)), M.finish_clean_b, "clean_matches_b")
 
 
 def clean_matches_a(spark: SparkSession, folder: str) -> DataFrame:
     """Strictly cleaned layout A matches with the market line, written with their drop ledger."""
-    raw = M.raw_matches_a(spark, folder)
-    return _write_clean(spark, M.judged_a(raw), M.clean_a(raw), "clean_matches_a")
+    return _write_clean(spark, M.judged_a(M.raw_matches_a(spark, folder)), M.finish_clean_a, "clean_matches_a")
 
 
 def target_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -330,7 +331,7 @@ def train_median_impute(spark: SparkSession, folder: str) -> DataFrame:
         F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"))
                            for f in BASE_FEATURES]))
     )
-    med = long.groupBy("feature").agg(F.median("value").alias("median"))
+    med = exact_median(long, ["feature"], "value")
     names = spark.createDataFrame([(f,) for f in BASE_FEATURES], "feature string")
     return names.join(med, "feature", "left").select("feature", "median")
 

@@ -432,3 +432,40 @@ REFERENCE_SQL["league_over_under_form"] = f"""{BASE_B},
 SELECT league, count(*) AS matches, avg(CASE WHEN (hg + ag > CTMCL) = (total_goals > CTMCL) THEN 1.0 ELSE 0.0 END)
   AS ou_accuracy, (avg(CASE WHEN (hg + ag > CTMCL) = (total_goals > CTMCL) THEN 1.0 ELSE 0.0 END) - 0.5) * 100
   AS ou_edge FROM f WHERE hg IS NOT NULL AND ag IS NOT NULL GROUP BY league"""
+
+# ---------------------------------------------------------------- modelling rows on history-free features
+
+_BASE_FEATURES = [
+    ("CTMCL", "CTMCL"), ("avg_goals_market", "avg_goals_market"), ("team_a_xg_prematch", "pre_home_xg"),
+    ("team_b_xg_prematch", "pre_away_xg"), ("pre_match_home_ppg", "pre_match_home_ppg"),
+    ("pre_match_away_ppg", "pre_match_away_ppg"), ("o25_potential", "o25_potential"),
+    ("o35_potential", "o35_potential"), ("odds_ft_1_prob", "odds_ft_1_prob"), ("odds_ft_2_prob", "odds_ft_2_prob"),
+]
+_BASE_WEIGHTS = {"CTMCL": 2.0, "avg_goals_market": 1.4, "team_a_xg_prematch": 1.3, "team_b_xg_prematch": 1.3,
+                 "odds_ft_1_prob": 1.3, "odds_ft_2_prob": 1.3, "pre_match_home_ppg": 1.2, "pre_match_away_ppg": 1.2,
+                 "o25_potential": 1.1, "o35_potential": 1.0}
+_NOT_NULL = " AND ".join(f"{src} IS NOT NULL" for _, src in _BASE_FEATURES)
+_SPLIT = f"""r AS (SELECT *, row_number() OVER ({_ORD}) - 1 AS pos, count(*) OVER () AS n FROM clean WHERE {_NOT_NULL}),
+  s AS (SELECT *, CASE WHEN pos < (n * 600) // 1000 THEN 'train' WHEN pos < (n * 800) // 1000 THEN 'validation'
+    ELSE 'test' END AS split FROM r)"""
+REFERENCE_SQL["time_split"] = f"{BASE_B},\n{_SPLIT} SELECT match_id, pos, split FROM s"
+REFERENCE_SQL["split_summary"] = f"""{BASE_B},\n{_SPLIT}
+SELECT split, count(*) AS rows, count(*) / any_value(n) AS share, min(date) AS first_date, max(date) AS last_date
+FROM s GROUP BY split"""
+REFERENCE_SQL["standardize_features"] = f"{BASE_B},\n{_SPLIT}\n" + " UNION ALL ".join(
+    f"SELECT '{name}' AS feature, {_BASE_WEIGHTS[name]} AS weight, avg({_BASE_WEIGHTS[name]} * {src}) AS mean, "
+    f"coalesce(nullif(stddev_pop({_BASE_WEIGHTS[name]} * {src}), 0), 1.0) AS scale FROM s WHERE split = 'train'"
+    for name, src in _BASE_FEATURES)
+REFERENCE_SQL["train_median_impute"] = f"""{BASE_B},
+  r AS (SELECT *, row_number() OVER ({_ORD}) - 1 AS pos, count(*) OVER () AS n FROM clean),
+  t AS (SELECT * FROM r WHERE pos < (n * 600) // 1000)
+""" + " UNION ALL ".join(f"SELECT '{name}' AS feature, median({src}) AS median FROM t" for name, src in _BASE_FEATURES)
+_GATE = f"""gate AS (SELECT match_id, date,
+    count(*) OVER (PARTITION BY home_team {_ORD} {_ALL}) AS hh,
+    count(*) OVER (PARTITION BY away_team {_ORD} {_ALL}) AS aa,
+    count(*) OVER {_PAIR} AS mm FROM clean),
+  kept AS (SELECT match_id, date FROM gate WHERE hh >= 3 AND aa >= 3 AND mm >= 1)"""
+REFERENCE_SQL["complete_history_filter"] = f"{BASE_B},\n{_GATE} SELECT match_id FROM kept"
+REFERENCE_SQL["skip_warmup"] = f"""{BASE_B},\n{_GATE}
+SELECT match_id FROM (SELECT match_id, row_number() OVER ({_ORD}) AS k, count(*) OVER () AS n FROM kept)
+WHERE n <= 30 OR k > 30"""
