@@ -77,7 +77,8 @@ def team_rows(matches: DataFrame) -> DataFrame:
     )
 
 
-def _venue_features(long: DataFrame, *, min_matches: int, recent: int) -> DataFrame:
+def _venue_features(long: DataFrame, *, min_matches: int, recent: int, with_recent: bool = True,
+                    with_rest: bool = True) -> DataFrame:
     stems = [c for c in long.columns if c not in ("match_id", "date", "side", "team", "xg", "gf", "ga")]
     won = F.col("gf") > F.col("ga")
     points = F.when(won, 3).when(F.col("gf") == F.col("ga"), 1).otherwise(0)
@@ -94,13 +95,16 @@ def _venue_features(long: DataFrame, *, min_matches: int, recent: int) -> DataFr
     recent_aggs = [RecentAgg("k_rows", "rows")]
     recent_aggs += [RecentAgg(f"k_{n}", "sum", e) for n, e in recent_cols]
     recent_aggs += [RecentAgg("k_streak", "run", won)]
-    venue = last_k_totals(venue, ["side", "team"], "n_venue", recent, recent_aggs)
-
-    anyv = earlier_totals(
-        venue,
-        ["team"],
-        [Agg("n_any", "count", F.lit(1)), Agg("last_seen", "max", F.unix_seconds(F.col("date")))],
-    )
+    if with_recent:
+        venue = last_k_totals(venue, ["side", "team"], "n_venue", recent, recent_aggs)
+    if with_rest:
+        anyv = earlier_totals(
+            venue,
+            ["team"],
+            [Agg("n_any", "count", F.lit(1)), Agg("last_seen", "max", F.unix_seconds(F.col("date")))],
+        )
+    else:
+        anyv = venue.select("*", F.lit(None).cast("long").alias("n_any"), F.lit(None).cast("long").alias("last_seen"))
 
     enough = F.col("n_venue") >= min_matches
 
@@ -120,21 +124,23 @@ def _venue_features(long: DataFrame, *, min_matches: int, recent: int) -> DataFr
     if "shots" in stems and "shots_on_target" in stems:
         acc = F.when(F.col("sum_shots") > 0, F.col("sum_shots_on_target") / F.col("sum_shots")).otherwise(F.lit(0.33))
         feats.append(gated(acc).alias("shots_accuracy_avg"))
-    feats += [
-        gated(F.col("k_xg") / k).alias("xg_recent"),
-        gated(F.col("k_gf") / k).alias("recent_goals"),
-        gated(F.col("k_ga") / k).alias("recent_conceded"),
-    ]
-    if "corners" in stems:
-        feats.append(gated(F.col("k_corners") / k).alias("corners_recent"))
-    if "dangerous_attacks" in stems:
-        feats.append(gated(F.col("k_dangerous_attacks") / k).alias("dangerous_attacks_recent"))
-    feats += [
-        # With no more than `recent` matches both means cover the same rows.
-        gated(F.when(n <= recent, F.lit(0.0)).otherwise(F.col("k_xg") / k - F.col("sum_xg") / n)).alias("xg_momentum"),
-        gated(F.col("k_streak")).cast("int").alias("win_streak"),
-        gated(F.col("k_pts")).cast("int").alias("form_points"),
-    ]
+    if with_recent:
+        feats += [
+            gated(F.col("k_xg") / k).alias("xg_recent"),
+            gated(F.col("k_gf") / k).alias("recent_goals"),
+            gated(F.col("k_ga") / k).alias("recent_conceded"),
+        ]
+        if "corners" in stems:
+            feats.append(gated(F.col("k_corners") / k).alias("corners_recent"))
+        if "dangerous_attacks" in stems:
+            feats.append(gated(F.col("k_dangerous_attacks") / k).alias("dangerous_attacks_recent"))
+        feats += [
+            # With no more than `recent` matches both means cover the same rows.
+            gated(F.when(n <= recent, F.lit(0.0)).otherwise(F.col("k_xg") / k - F.col("sum_xg") / n))
+            .alias("xg_momentum"),
+            gated(F.col("k_streak")).cast("int").alias("win_streak"),
+            gated(F.col("k_pts")).cast("int").alias("form_points"),
+        ]
     rest = F.floor((F.unix_seconds(F.col("date")) - F.col("last_seen")) / F.lit(86400)).cast("long")
     return anyv.select(
         "match_id", "side", *feats,
@@ -144,10 +150,17 @@ def _venue_features(long: DataFrame, *, min_matches: int, recent: int) -> DataFr
 
 
 def venue_and_rest_features(
-    matches: DataFrame, *, min_matches: int = MIN_VENUE_MATCHES, recent: int = RECENT
+    matches: DataFrame, *, min_matches: int = MIN_VENUE_MATCHES, recent: int = RECENT, with_recent: bool = True,
+    with_rest: bool = True,
 ) -> DataFrame:
-    """Per match: home_/away_ venue-history features, rest days and prior counts."""
-    per_side = _venue_features(team_rows(matches), min_matches=min_matches, recent=recent)
+    """Per match: home_/away_ venue-history features, rest days and prior counts.
+
+    ``with_recent`` adds the last-``recent`` frame (form, streak, momentum) and
+    ``with_rest`` the any-venue pass (rest days, prior_any); jobs that do not
+    return them skip those shuffles.
+    """
+    per_side = _venue_features(team_rows(matches), min_matches=min_matches, recent=recent,
+                               with_recent=with_recent, with_rest=with_rest)
     value_cols = [c for c in per_side.columns if c not in ("match_id", "side")]
     pivot = []
     for side in ("home", "away"):

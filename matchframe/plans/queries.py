@@ -172,24 +172,26 @@ H2H_COLUMNS = [
 
 def venue_history_averages(spark: SparkSession, folder: str) -> DataFrame:
     """Each side's means over its earlier matches at the same venue (NULL with fewer than 3)."""
-    return H.venue_and_rest_features(_clean_b(spark, folder)).select("match_id", *VENUE_COLUMNS)
+    return H.venue_and_rest_features(_clean_b(spark, folder), with_recent=False, with_rest=False).select(
+        "match_id", *VENUE_COLUMNS
+    )
 
 
 def shot_accuracy_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each side's shot accuracy over its earlier venue matches, as a ratio of sums."""
-    return H.venue_and_rest_features(_clean_b(spark, folder)).select(
+    return H.venue_and_rest_features(_clean_b(spark, folder), with_recent=False, with_rest=False).select(
         "match_id", "home_shots_accuracy_avg", "away_shots_accuracy_avg"
     )
 
 
 def recent_form(spark: SparkSession, folder: str) -> DataFrame:
     """Each side's means over its last five venue matches, and xG momentum."""
-    return H.venue_and_rest_features(_clean_b(spark, folder)).select("match_id", *RECENT_COLUMNS)
+    return H.venue_and_rest_features(_clean_b(spark, folder), with_rest=False).select("match_id", *RECENT_COLUMNS)
 
 
 def streak_and_form_points(spark: SparkSession, folder: str) -> DataFrame:
     """Each side's current win streak and form points over its last five venue matches."""
-    return H.venue_and_rest_features(_clean_b(spark, folder)).select(
+    return H.venue_and_rest_features(_clean_b(spark, folder), with_rest=False).select(
         "match_id", "home_win_streak", "away_win_streak", "home_form_points", "away_form_points"
     )
 
@@ -201,7 +203,7 @@ def head_to_head_record(spark: SparkSession, folder: str) -> DataFrame:
 
 def rest_days(spark: SparkSession, folder: str) -> DataFrame:
     """Whole days since each team last played at any venue."""
-    return H.venue_and_rest_features(_clean_b(spark, folder)).select(
+    return H.venue_and_rest_features(_clean_b(spark, folder), with_recent=False).select(
         "match_id", "days_since_last_home", "days_since_last_away"
     )
 
@@ -219,7 +221,7 @@ def elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
 def prior_match_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many earlier matches feed each history family of a match."""
     clean = _clean_b(spark, folder)
-    venue = H.venue_and_rest_features(clean).select(
+    venue = H.venue_and_rest_features(clean, with_recent=False).select(
         "match_id", "home_prior_home", "away_prior_away", "home_prior_any", "away_prior_any"
     )
     meetings = H.head_to_head(clean).select("match_id", "prior_meetings")
@@ -228,7 +230,9 @@ def prior_match_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _complete_history(clean: DataFrame) -> DataFrame:
-    venue = H.venue_and_rest_features(clean).select("match_id", "home_prior_home", "away_prior_away")
+    venue = H.venue_and_rest_features(clean, with_recent=False, with_rest=False).select(
+        "match_id", "home_prior_home", "away_prior_away"
+    )
     meetings = H.head_to_head(clean).select("match_id", "prior_meetings")
     counts = venue.join(meetings, "match_id")
     return counts.where(
@@ -258,7 +262,9 @@ def chronological_index(spark: SparkSession, folder: str) -> DataFrame:
 def league_over_under_form(spark: SparkSession, folder: str) -> DataFrame:
     """Per league: how well earlier venue scoring form calls over/under against the market line."""
     clean = _clean_b(spark, folder)
-    form = H.venue_and_rest_features(clean).select("match_id", "home_goals_avg", "away_goals_avg")
+    form = H.venue_and_rest_features(clean, with_recent=False, with_rest=False).select(
+        "match_id", "home_goals_avg", "away_goals_avg"
+    )
     rows = clean.select("match_id", "league", "CTMCL", "total_goals").join(form, "match_id").where(
         F.col("home_goals_avg").isNotNull() & F.col("away_goals_avg").isNotNull()
     )
