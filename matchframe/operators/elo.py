@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from matchframe.session import cut_lineage
 
 ELO_SCHEMA = "match_id long, home_elo double, away_elo double, elo_diff double"
+ELO_FULL_SCHEMA = ELO_SCHEMA + ", home_elo_after double, away_elo_after double"
 
 
 def team_pools(matches: DataFrame, *, max_rounds: int = 64, write_every: int = 4) -> DataFrame:
@@ -78,13 +79,15 @@ def team_pools(matches: DataFrame, *, max_rounds: int = 64, write_every: int = 4
     raise RuntimeError("team pools did not converge")
 
 
-def _fold(k: float, start: float):
+def _fold(k: float, start: float, with_after: bool = False):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ratings: dict[str, float] = {}
         for pdf in batches:
             n = len(pdf)
             home_elo = [0.0] * n
             away_elo = [0.0] * n
+            home_after = [0.0] * n
+            away_after = [0.0] * n
             homes = pdf["home_team"].tolist()
             aways = pdf["away_team"].tolist()
             results = pdf["result"].tolist()
@@ -98,8 +101,13 @@ def _fold(k: float, start: float):
                 delta = k * (results[i] - expected)
                 ratings[h] = rh + delta
                 ratings[a] = (ratings[a] if a == h else ra) - delta
+                home_after[i] = ratings[h]
+                away_after[i] = ratings[a]
             out = pd.DataFrame({"match_id": pdf["match_id"], "home_elo": home_elo, "away_elo": away_elo})
             out["elo_diff"] = out["home_elo"] - out["away_elo"]
+            if with_after:
+                out["home_elo_after"] = home_after
+                out["away_elo_after"] = away_after
             yield out
 
     return run
@@ -112,8 +120,12 @@ def elo_ratings(
     start: float = 1500.0,
     pool_col: str | None = None,
     partitions: int | None = None,
+    with_after: bool = False,
 ) -> DataFrame:
-    """Pre-match ``home_elo``, ``away_elo`` and ``elo_diff`` for every match row."""
+    """Pre-match ``home_elo``, ``away_elo`` and ``elo_diff`` for every match row.
+
+    ``with_after`` also returns each side's rating after the match.
+    """
     result = (
         F.when(F.col("home_goals") > F.col("away_goals"), 1.0)
         .when(F.col("home_goals") == F.col("away_goals"), 0.5)
@@ -129,4 +141,26 @@ def elo_ratings(
         games = games.join(matches.select("match_id", F.col(pool_col).alias("_pool")), "match_id")
     n = partitions or int(matches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = games.repartition(n, "_pool").sortWithinPartitions("_pool", "date", "match_id")
-    return ordered.mapInPandas(_fold(k, start), ELO_SCHEMA)
+    return ordered.mapInPandas(_fold(k, start, with_after), ELO_FULL_SCHEMA if with_after else ELO_SCHEMA)
+
+
+def current_ratings(matches: DataFrame, **kwargs) -> DataFrame:
+    """(team, rating, matches, last_played): each team's rating after its latest match.
+
+    The latest match per team is a ``max_by`` aggregate over the two team rows of
+    every match, combined on the map side.
+    """
+    after = elo_ratings(matches, with_after=True, **kwargs)
+    rows = matches.select("match_id", "date", "home_team", "away_team").join(after, "match_id")
+    sides = rows.select(
+        "match_id", "date",
+        F.inline(F.array(
+            F.struct(F.col("home_team").alias("team"), F.col("home_elo_after").alias("rating")),
+            F.struct(F.col("away_team").alias("team"), F.col("away_elo_after").alias("rating")),
+        )),
+    )
+    return sides.groupBy("team").agg(
+        F.max_by("rating", F.struct("date", "match_id")).alias("rating"),
+        F.count(F.lit(1)).alias("matches"),
+        F.max("date").alias("last_played"),
+    )

@@ -18,6 +18,7 @@ from matchframe.operators import grading as G
 from matchframe.operators import history as H
 from matchframe.operators import metrics as MT
 from matchframe.operators import models as MD
+from matchframe.operators.elo import current_ratings
 from matchframe.operators.elo import elo_ratings as _elo
 from matchframe.operators.forecasts import forecast_scores as _forecast_scores
 from matchframe.operators.ordering import chronological_index as _chrono
@@ -218,6 +219,11 @@ def elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return _elo(_clean_b(spark, folder))
 
 
+def team_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team's current Elo rating after all cleaned layout B matches, with its match count."""
+    return current_ratings(_clean_b(spark, folder))
+
+
 def prior_match_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many earlier matches feed each history family of a match."""
     clean = _clean_b(spark, folder)

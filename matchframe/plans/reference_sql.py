@@ -469,3 +469,71 @@ REFERENCE_SQL["complete_history_filter"] = f"{BASE_B},\n{_GATE} SELECT match_id
 REFERENCE_SQL["skip_warmup"] = f"""{BASE_B},\n{_GATE}
 SELECT match_id FROM (SELECT match_id, row_number() OVER ({_ORD}) AS k, count(*) OVER () AS n FROM kept)
 WHERE n <= 30 OR k > 30"""
+
+# ---------------------------------------------------------------- layout A
+
+_A_NUMERIC = [
+    ("game_week", "game_week"), ("home_goals", "home_team_goal_count"), ("away_goals", "away_team_goal_count"),
+    ("pre_home_xg", "home_team_pre_match_xg"), ("pre_away_xg", "away_team_pre_match_xg"),
+    ("pre_match_home_ppg", "pre_match_ppg_home"), ("pre_match_away_ppg", "pre_match_ppg_away"),
+    ("avg_goals_market", "average_goals_per_match_pre_match"), ("btts_pct", "btts_percentage_pre_match"),
+    ("over15_pct", "over_15_percentage_pre_match"), ("over25_pct", "over_25_percentage_pre_match"),
+    ("over35_pct", "over_35_percentage_pre_match"), ("odds_over25", "odds_ft_over25"),
+    ("odds_ft_home_team_win", "odds_ft_home_team_win"), ("odds_ft_draw", "odds_ft_draw"),
+    ("odds_ft_away_team_win", "odds_ft_away_team_win"),
+] + [
+    (f"{side}_{stat}", f"{side}_team_{raw}") for side in ("home", "away")
+    for stat, raw in (("shots", "shots"), ("shots_on_target", "shots_on_target"), ("corners", "corner_count"),
+                      ("yellow_cards", "yellow_cards"), ("red_cards", "red_cards"))
+]
+_KICK = r"^[A-Za-z]{3} [0-9]{1,2} [0-9]{4} - [0-9]{1,2}:[0-9]{2}[AaPp][Mm]$"
+CANONICAL_A = f"""canon AS (
+  SELECT CAST(line_no AS BIGINT) AS match_id,
+    CASE WHEN regexp_matches(date_gmt, '{_KICK}') THEN try_strptime(date_gmt, '%b %d %Y - %I:%M%p') END AS date,
+    {_name('home_team_name')} AS home_team, {_name('away_team_name')} AS away_team,
+    league_name AS league, stadium_name AS stadium,
+    {', '.join(f'{_num(raw)} AS {name}' for name, raw in _A_NUMERIC)}
+  FROM matches_a)"""
+MARKET_A = f"""market AS (
+  SELECT *, home_goals + away_goals AS total_goals, pre_home_xg + pre_away_xg AS pre_total_xg,
+    {_MARKET} AS IP_OVER, 2.5 + ({_MARKET} - 0.5) AS CTMCL,
+    1.0 / nullif(odds_ft_home_team_win, 0) AS odds_ft_home_team_win_prob,
+    1.0 / nullif(odds_ft_draw, 0) AS odds_ft_draw_prob,
+    1.0 / nullif(odds_ft_away_team_win, 0) AS odds_ft_away_team_win_prob
+  FROM canon)"""
+_RULES_A = []
+for _reason, _cond in _RULES_B:
+    if _reason == "invalid_ppg":
+        _RULES_A.append(("invalid_market_features",
+                         "avg_goals_market > 0 AND pre_match_home_ppg >= 0 AND pre_match_away_ppg >= 0"))
+    else:
+        _RULES_A.append((_reason, _cond))
+    if _reason == "invalid_ctmcl":
+        _RULES_A.append(("invalid_ou_percentages", "btts_pct IS NOT NULL AND over15_pct IS NOT NULL AND "
+                                                   "over25_pct IS NOT NULL AND over35_pct IS NOT NULL"))
+JUDGED_A = "judged AS (SELECT *, CASE " + " ".join(
+    f"WHEN NOT coalesce({cond}, false) THEN '{reason}'" for reason, cond in _RULES_A
+) + " END AS reject_reason FROM market)"
+BASE_A = f"WITH {CANONICAL_A},\n{MARKET_A},\n{JUDGED_A}"
+
+REFERENCE_SQL["canonical_matches_a"] = f"WITH {CANONICAL_A} SELECT * FROM canon"
+REFERENCE_SQL["reject_reasons_a"] = f"{BASE_A} SELECT match_id, reject_reason FROM judged"
+REFERENCE_SQL["cleaning_ledger_a"] = f"""{BASE_A},
+  counted AS (SELECT coalesce(reject_reason, 'kept') AS reason, count(*) AS lines FROM judged GROUP BY 1),
+  full_ledger AS (SELECT 'kept' AS reason, 0 AS lines UNION ALL SELECT reason, lines FROM counted)
+SELECT reason, CAST(sum(lines) AS BIGINT) AS lines, 100.0 * sum(lines) / (SELECT count(*) FROM matches_a) AS pct_of_input
+FROM full_ledger GROUP BY reason"""
+REFERENCE_SQL["essentials_filter_top6"] = f"""WITH {CANONICAL_A},\n{MARKET_A}
+SELECT match_id, coalesce(odds_over25 > 1.01 AND CTMCL > 0 AND CTMCL < 10 AND date IS NOT NULL
+  AND home_team IS NOT NULL AND away_team IS NOT NULL AND home_goals IS NOT NULL AND away_goals IS NOT NULL
+  AND pre_home_xg > 0 AND pre_away_xg > 0 AND pre_match_home_ppg > 0 AND pre_match_away_ppg > 0
+  AND avg_goals_market > 0 AND btts_pct > 0 AND over15_pct > 0 AND over25_pct > 0 AND over35_pct > 0, false) AS kept
+FROM market"""
+_STADIUM = f"(PARTITION BY home_team, stadium {_ORD} {_ALL})"
+REFERENCE_SQL["stadium_record"] = f"""{BASE_A},
+  clean AS (SELECT * FROM judged WHERE reject_reason IS NULL),
+  t AS (SELECT match_id, stadium, count(*) OVER {_STADIUM} AS n,
+    sum(CAST(home_goals > away_goals AS BIGINT)) OVER {_STADIUM} AS wins, sum(home_goals) OVER {_STADIUM} AS goals
+    FROM clean)
+SELECT match_id, CASE WHEN stadium IS NOT NULL AND n >= 3 THEN wins / n END AS home_at_stadium_win_pct,
+  CASE WHEN stadium IS NOT NULL AND n >= 3 THEN goals / n END AS home_at_stadium_goals_avg FROM t"""

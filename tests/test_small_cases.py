@@ -12,7 +12,7 @@ from matchframe.operators import canonical as C
 from matchframe.operators import grading as G
 from matchframe.operators import history as H
 from matchframe.operators import metrics as MT
-from matchframe.operators.elo import elo_ratings
+from matchframe.operators.elo import current_ratings, elo_ratings
 from matchframe.operators.ordering import chronological_index, skip_first, time_split
 
 MATCH_SCHEMA = (
@@ -170,3 +170,9 @@ def test_team_names_and_kickoff_text(spark):
     rows = df.collect()
     assert [r["n"] for r in rows] == ["Real Torbøl", None, None, "X"]
     assert [r["k"] for r in rows] == [datetime(2018, 8, 10, 19, 0), datetime(2018, 8, 10, 7, 5), None, None]
+
+
+def test_current_ratings_sum_to_the_start(league):
+    ratings = {r["team"]: r for r in current_ratings(league).collect()}
+    assert sum(r["rating"] for r in ratings.values()) == pytest.approx(3 * 1500, abs=1e-9)
+    assert ratings["A"]["matches"] == 6 and ratings["C"]["matches"] == 2
