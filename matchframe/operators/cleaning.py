@@ -155,12 +155,13 @@ def null_profile(df: DataFrame, columns: list[str]) -> DataFrame:
     )
     total = sum((F.col(c) for c in columns), F.lit(0))
     wide = counts.select(
-        "_rows", *[F.col(c).cast("long").alias(c) for c in columns], total.cast("long").alias("*")
+        "_rows", *[F.col(c).cast("long").alias(c) for c in columns], total.cast("long").alias("_all_columns")
     )
-    long = wide.unpivot("_rows", columns + ["*"], "column_name", "nulls")
-    denom = F.when(F.col("column_name") == "*", F.col("_rows") * F.lit(len(columns))).otherwise(F.col("_rows"))
+    long = wide.unpivot("_rows", columns + ["_all_columns"], "column_name", "nulls")
+    is_total = F.col("column_name") == "_all_columns"
+    denom = F.when(is_total, F.col("_rows") * F.lit(len(columns))).otherwise(F.col("_rows"))
     return long.select(
-        "column_name",
+        F.when(is_total, F.lit("*")).otherwise(F.col("column_name")).alias("column_name"),
         F.col("nulls").cast("long").alias("nulls"),
         F.try_divide(F.lit(100.0) * F.col("nulls"), denom).alias("null_pct"),
     )

@@ -537,3 +537,11 @@ REFERENCE_SQL["stadium_record"] = f"""{BASE_A},
     FROM clean)
 SELECT match_id, CASE WHEN stadium IS NOT NULL AND n >= 3 THEN wins / n END AS home_at_stadium_win_pct,
   CASE WHEN stadium IS NOT NULL AND n >= 3 THEN goals / n END AS home_at_stadium_goals_avg FROM t"""
+
+_CANON_B_COLUMNS = ["date", "home_team", "away_team", "league"] + [name for name, _ in _B_NUMERIC]
+REFERENCE_SQL["null_profile"] = f"WITH {CANONICAL_B},\n  n AS (SELECT count(*) AS rows, " + ", ".join(
+    f"count_if({c} IS NULL) AS {c}" for c in _CANON_B_COLUMNS
+) + " FROM canon)\n" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS nulls, 100.0 * {c} / rows AS null_pct FROM n" for c in _CANON_B_COLUMNS
+) + " UNION ALL SELECT '*', " + " + ".join(_CANON_B_COLUMNS) + f", 100.0 * ({' + '.join(_CANON_B_COLUMNS)}) / " \
+    f"(rows * {len(_CANON_B_COLUMNS)}) FROM n"
