@@ -121,10 +121,14 @@ def elo_ratings(
     pool_col: str | None = None,
     partitions: int | None = None,
     with_after: bool = False,
+    pool_min_rows: int = 500_000,
 ) -> DataFrame:
     """Pre-match ``home_elo``, ``away_elo`` and ``elo_diff`` for every match row.
 
-    ``with_after`` also returns each side's rating after the match.
+    ``with_after`` also returns each side's rating after the match.  Pools of
+    teams are discovered only for inputs of at least ``pool_min_rows`` matches;
+    below that one ordered pass over the narrow match rows is cheaper than the
+    label propagation rounds.
     """
     result = (
         F.when(F.col("home_goals") > F.col("away_goals"), 1.0)
@@ -132,7 +136,9 @@ def elo_ratings(
         .otherwise(0.0)
     )
     games = matches.select("match_id", "date", "home_team", "away_team", result.alias("result"))
-    if pool_col is None:
+    if pool_col is None and matches.count() < pool_min_rows:
+        games = games.withColumn("_pool", F.lit(""))
+    elif pool_col is None:
         pools = team_pools(matches)
         games = games.join(pools, games["home_team"] == pools["team"], "left").select(
             "match_id", "date", "home_team", "away_team", "result", F.coalesce("pool", "home_team").alias("_pool")

@@ -36,3 +36,13 @@ def test_elo_equals_sequential_fold(spark, request, which):
     assert current.keys() == final.keys()
     for team, rating in final.items():
         assert current[team] == pytest.approx(rating, abs=1e-9)
+
+
+def test_pooled_fold_equals_single_pass(spark, small):
+    from matchframe.operators.elo import elo_ratings
+    from matchframe.plans.matches import clean_matches_b
+
+    clean = clean_matches_b(spark, small)
+    single = sorted(elo_ratings(clean).collect())
+    pooled = sorted(elo_ratings(clean, pool_min_rows=0, partitions=4).collect())
+    assert single == pooled
