@@ -21,15 +21,24 @@ TIE_BUCKET = 1 << 16
 
 
 def chronological_index(df: DataFrame, *, index_col: str = "idx", tie_bucket: int = TIE_BUCKET) -> DataFrame:
-    """O1: ``df`` plus the 0-based position in (date, match_id) order, without gaps."""
-    chunked = df.withColumn("_tb", F.floor(F.col("match_id") / F.lit(tie_bucket)).cast("long"))
-    sizes = chunked.groupBy("date", "_tb").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        F.col("date").alias("_odate"),
-        F.col("_tb").alias("_otb"),
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("date", "_tb").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_off"),
+    """O1: ``df`` plus the 0-based position in (date, match_id) order, without gaps.
+
+    Three levels, none of which holds more than a bounded slice in one task:
+    rows are numbered inside (kickoff, id-bucket) chunks; chunk sizes are
+    summed into offsets inside each calendar day; day totals are summed into
+    day offsets over the (calendar-bounded) list of days.
+    """
+    chunked = df.withColumn("_tb", F.floor(F.col("match_id") / F.lit(tie_bucket)).cast("long")).withColumn(
+        "_day", F.to_date("date")
+    )
+    sizes = chunked.groupBy("_day", "date", "_tb").agg(F.count(F.lit(1)).alias("_n"))
+    in_day = Window.partitionBy("_day").orderBy("date", "_tb").rowsBetween(Window.unboundedPreceding, -1)
+    chunk_off = sizes.select("_day", "date", "_tb", "_n", F.coalesce(F.sum("_n").over(in_day), F.lit(0)).alias("_coff"))
+    days = sizes.groupBy("_day").agg(F.sum("_n").alias("_dn"))
+    over_days = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    day_off = days.select(F.col("_day").alias("_oday"), F.coalesce(F.sum("_dn").over(over_days), F.lit(0)).alias("_doff"))
+    offsets = chunk_off.join(day_off, chunk_off["_day"].eqNullSafe(day_off["_oday"]), "left").select(
+        F.col("date").alias("_odate"), F.col("_tb").alias("_otb"), (F.col("_doff") + F.col("_coff")).alias("_off")
     )
     local = chunked.withColumn(
         "_local", F.row_number().over(Window.partitionBy("date", "_tb").orderBy("match_id")) - 1
