@@ -102,3 +102,12 @@ def test_stream_survives_a_restart(spark, small):
     expected = feed_records(files)
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_stream_ingest_equals_batch_ingest(spark, small):
+    from matchframe.plans import queries as Q
+
+    streamed = Q.feed_landing_stream(spark, small)
+    batch = Q.feed_landing_ingest(spark, small)
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
