@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchframe.operators import canonical as C
@@ -105,6 +105,10 @@ def cleaned_matches(profile: Profile, spark: SparkSession, folder: str) -> DataF
             return canon.where(CL.essentials_kept(canon))
         return M.clean_a(raw)
     feed = feed_matches(spark, folder)
+    # A document landed twice repeats its records; each landed copy is a separate
+    # row, so the history key adds the copy number within its (file, position) group.
+    copy = F.row_number().over(Window.partitionBy("file_name", "pos").orderBy("match_id"))
+    feed = feed.withColumn("match_id", F.xxhash64("file_name", "pos", copy))
     judged = feed.withColumn("reject_reason", CL.reject_reason(FD.feed_rules()))
     return judged.where(F.col("reject_reason").isNull()).drop("reject_reason")
 

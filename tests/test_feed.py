@@ -111,3 +111,20 @@ def test_stream_ingest_equals_batch_ingest(spark, small):
     batch = Q.feed_landing_ingest(spark, small)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_feed_reject_reasons_agree_with_feed_cleaning(spark, small):
+    from matchframe.operators.feed import feed_rules
+    from matchframe.plans import queries as Q
+    from matchframe.plans.pipeline import cleaned_matches
+    from matchframe.plans.profiles import PROFILES
+
+    reasons = Q.feed_reject_reasons(spark, small)
+    names = {name for name, _ in feed_rules()}
+    seen = {r["reject_reason"] for r in reasons.select("reject_reason").distinct().collect()}
+    assert seen - {None} <= names
+    kept = reasons.where("reject_reason IS NULL").count()
+    assert kept == cleaned_matches(PROFILES["feed40"], spark, small).count()
+    history = Q.feed_history_defaults(spark, small)
+    assert history.count() == kept
+    assert history.where("home_xg_avg IS NULL OR days_since_last_home IS NULL").count() == 0
