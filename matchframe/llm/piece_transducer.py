@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 import struct
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from math import inf
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 SPACE = "▁"
-REMEMBERED = 1 << 19  # segments whose encoding a task keeps, at most
+REMEMBERED = 1 << 20  # segments whose encoding a task keeps, at most
 NORMAL, USER, UNUSED, BYTE = 1, 4, 5, 6
 UNIGRAM, BPE = 1, 2
 
@@ -65,7 +66,9 @@ class Transducer:
         self.scores = [s for _, s, _ in pieces]
         self.texts = [p for p, _, _ in pieces]
         self.bytes = {int(p[1:-1], 16): i for i, (p, _, k) in enumerate(pieces) if k == BYTE}
-        self.longest = max(map(len, self.ids))
+        # all beginnings of pieces; -1 where no piece ends
+        self.prefixes = {p[:k]: -1 for p in self.ids for k in range(1, len(p))} | self.ids
+        self.unknown = 10 - min(self.scores)
         values = {i: bytes([b]) for b, i in self.bytes.items()}
         self.spelled = [
             values.get(i, p.replace(SPACE, " ").encode() if k in (NORMAL, USER, UNUSED) else b"")
@@ -117,20 +120,26 @@ class Transducer:
 
     def shortest_path(self, text: str) -> list[int]:
         """Ids of the lattice's shortest path."""
-        n, ids, worst = len(text), self.ids, -min(self.scores) + 10
+        n, known, apart, unigram = len(text), self.prefixes, self.apart, self.kind == UNIGRAM
         best, arcs = [0.0] + [inf] * n, [(0, None)] * (n + 1)
         for i in range(n):
             cost, before = best[i], arcs[i][1]
-            if cost == inf:
-                continue
-            for j in range(i + 1, min(n, i + self.longest) + 1):
-                piece = ids.get(text[i:j])
-                if piece is not None:
+            for j in range(i + 1, n + 1):
+                piece = known.get(text[i:j])
+                if piece is None:  # no piece starts like this
+                    if j == i + 1 and cost + self.unknown < best[j]:
+                        best[j], arcs[j] = cost + self.unknown, (i, None)
+                    break
+                if piece < 0 or best[j] <= cost:  # weights are never negative
+                    if piece < 0 and j == i + 1 and cost + self.unknown < best[j]:
+                        best[j], arcs[j] = cost + self.unknown, (i, None)
+                    continue
+                if unigram or before is None or apart.get((before, piece)) is None:
                     total = cost + self.weight(before, piece)
-                    if total < best[j]:
-                        best[j], arcs[j] = total, (i, piece)
-            if text[i] not in ids and cost + worst < best[i + 1]:
-                best[i + 1], arcs[i + 1] = cost + worst, (i, None)
+                else:
+                    total = cost if apart[before, piece] else inf
+                if total < best[j]:
+                    best[j], arcs[j] = total, (i, piece)
         out: list[int] = []
         while n:
             i, piece = arcs[n]
@@ -144,7 +153,7 @@ class Transducer:
     def __getitem__(self, segment: str) -> bytes:
         found = self.known.get(segment)
         if found is None:
-            found = self.known[segment] = np.array(self.shortest_path(segment), np.int32).tobytes()
+            found = self.known[segment] = array("i", self.shortest_path(segment)).tobytes()
         return found
 
     def encode(self, text: str) -> np.ndarray:
