@@ -8,6 +8,8 @@ whole-stage code generation.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -115,14 +117,19 @@ def typed_boundary(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
-def _finish(parsed: DataFrame, numeric: list[str]) -> DataFrame:
+def _finish(parsed: DataFrame, numeric: list[str], columns: Collection[str] | None) -> DataFrame:
+    if columns is not None:  # behind the boundary the scan can't be pruned any more
+        parsed = parsed.select(*[c for c in parsed.columns if c == "match_id" or c in columns])
     return typed_boundary(
         parsed.select(*[finite(c).alias(c) if c in numeric else F.col(c) for c in parsed.columns])
     )
 
 
-def normalize_layout_b(raw: DataFrame) -> DataFrame:
-    """Layout B lines -> canonical typed matches; one row per line, nothing dropped."""
+def normalize_layout_b(raw: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
+    """Layout B lines -> canonical typed matches; one row per line, nothing dropped.
+
+    With ``columns`` only those (and ``match_id``) are read and parsed.
+    """
     require_columns(raw, LAYOUT_B_REQUIRED, "layout B export")
     parsed = raw.select(
         F.col("line_no").cast("long").alias("match_id"),
@@ -133,11 +140,14 @@ def normalize_layout_b(raw: DataFrame) -> DataFrame:
         *[_numeric(raw, name, source) for name, source in LAYOUT_B_NUMERIC],
     )
     parsed = parsed.withColumn("date", epoch_to_timestamp(finite("date")))
-    return _finish(parsed, [name for name, _ in LAYOUT_B_NUMERIC])
+    return _finish(parsed, [name for name, _ in LAYOUT_B_NUMERIC], columns)
+
 
+def normalize_layout_a(raw: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
+    """Layout A lines -> canonical typed matches; one row per line, nothing dropped.
 
-def normalize_layout_a(raw: DataFrame) -> DataFrame:
-    """Layout A lines -> canonical typed matches; one row per line, nothing dropped."""
+    With ``columns`` only those (and ``match_id``) are read and parsed.
+    """
     require_columns(raw, LAYOUT_A_REQUIRED, "layout A export")
     if has_column(raw, "league_name"):
         league = F.col("league_name")
@@ -155,17 +165,23 @@ def normalize_layout_a(raw: DataFrame) -> DataFrame:
         stadium.alias("stadium"),
         *[_numeric(raw, name, source) for name, source in LAYOUT_A_NUMERIC],
     )
-    return _finish(parsed, [name for name, _ in LAYOUT_A_NUMERIC])
+    return _finish(parsed, [name for name, _ in LAYOUT_A_NUMERIC], columns)
+
+
+def absent_odds(raw: DataFrame, layout: str) -> set[str]:
+    """Canonical names of the odds columns that an export doesn't have at all."""
+    names = dict(LAYOUT_B_NUMERIC if layout == "b" else LAYOUT_A_NUMERIC)
+    return {name for name in ["odds_over25", *WIN_ODDS] if not has_column(raw, names[name])}
 
 
-def market_line_columns() -> list[Column]:
-    """P10 + P11: match totals and the total-goals line implied by the over-2.5 odds."""
+def market_line_columns(with_odds: bool = True) -> list[Column]:
+    """Match totals and the total-goals line implied by the over-2.5 odds; 2.5 where an export has no such odds."""
     ip_over = safe_reciprocal(F.col("odds_over25"))
     return [
         (F.col("home_goals") + F.col("away_goals")).alias("total_goals"),
         (F.col("pre_home_xg") + F.col("pre_away_xg")).alias("pre_total_xg"),
         ip_over.alias("IP_OVER"),
-        (F.lit(2.5) + (ip_over - F.lit(0.5))).alias("CTMCL"),
+        (F.lit(2.5) + (ip_over - F.lit(0.5)) if with_odds else F.lit(2.5)).alias("CTMCL"),
     ]
 
 
@@ -186,14 +202,16 @@ def market_goals_from_potentials() -> Column:
     return clip(raw, 0.5, 6.0).alias("avg_goals_market")
 
 
-def with_market_columns(df: DataFrame, layout: str) -> DataFrame:
-    """Canonical matches plus the derived market columns of the layout."""
-    extra = market_line_columns() + win_probability_columns(with_aliases=(layout == "b"))
-    if layout == "b":
+def with_market_columns(df: DataFrame, layout: str, absent: Collection[str] = ()) -> DataFrame:
+    """Canonical matches plus the derived market columns of the layout; ``absent`` as in :func:`absent_odds`."""
+    extra = market_line_columns("odds_over25" not in absent) + win_probability_columns(with_aliases=(layout == "b"))
+    if layout == "b" and "o25_potential" in df.columns:
         extra.append(market_goals_from_potentials())
     return df.select("*", *extra)
 
 
 def fill_optional_stats(df: DataFrame) -> DataFrame:
     """I1: potentials -> 50 when NULL; attacks, dangerous attacks and penalties -> 0."""
-    return df.fillna(50.0, subset=POTENTIALS).fillna(0.0, subset=OPTIONAL_COUNTS)
+    potentials, counts = ([c for c in names if c in df.columns] for names in (POTENTIALS, OPTIONAL_COUNTS))
+    df = df.fillna(50.0, subset=potentials) if potentials else df
+    return df.fillna(0.0, subset=counts) if counts else df

@@ -9,6 +9,8 @@ the map side, a handful of rows after the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,8 +86,12 @@ def reject_reason(rules: list[tuple[str, Column]]) -> Column:
     return expr.otherwise(F.lit(None).cast("string"))
 
 
-def with_reject_reason(df: DataFrame, layout: str) -> DataFrame:
-    return df.withColumn("reject_reason", reject_reason(strict_rules(layout)))
+def with_reject_reason(df: DataFrame, layout: str, absent: Collection[str] = ()) -> DataFrame:
+    """Adds the first failed rule.  Rules on odds that the export doesn't have (``absent``) don't apply."""
+    skipped = {f"invalid_{name}_prob" for name in absent}
+    if "odds_over25" in absent:
+        skipped |= {"invalid_odds", "invalid_ctmcl"}
+    return df.withColumn("reject_reason", reject_reason([r for r in strict_rules(layout) if r[0] not in skipped]))
 
 
 def rule_names(layout: str) -> list[str]:
@@ -96,7 +102,7 @@ def cleaning_ledger(judged: DataFrame) -> DataFrame:
     """A3: lines per first failing rule (zero counts omitted) plus the ``kept`` row.
 
     ``pct_of_input`` divides by the input line count, taken from the same small
-    aggregate with a window over its few rows.
+    aggregate with a window over its few rows; it is NULL for an empty table.
     """
     per_reason = judged.groupBy("reject_reason").agg(F.count(F.lit(1)).alias("lines"))
     kept_row = judged.sparkSession.createDataFrame([("kept",)], "reason string")
@@ -104,7 +110,7 @@ def cleaning_ledger(judged: DataFrame) -> DataFrame:
     # The 'kept' row exists even when nothing passes.
     ledger = kept_row.join(counted, "reason", "full").select("reason", F.coalesce("lines", F.lit(0)).cast("long").alias("lines"))
     total = F.sum("lines").over(_whole())
-    return ledger.select("reason", "lines", (F.lit(100.0) * F.col("lines") / total).alias("pct_of_input"))
+    return ledger.select("reason", "lines", F.try_divide(F.lit(100.0) * F.col("lines"), total).alias("pct_of_input"))
 
 
 def _whole():

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchframe.functions.parse import epoch_to_timestamp, finite, to_number
+from matchframe.functions.parse import epoch_to_timestamp, finite, strip_outer_space, to_number
 from matchframe.operators.canonical import typed_boundary
 from matchframe.functions.scalar import clip
 
@@ -147,7 +147,7 @@ def league_profiles(profiles: DataFrame, league_ids: DataFrame) -> DataFrame:
 
 
 def _trimmed_name(key: str) -> Column:
-    return F.when(~present(key), F.lit("")).otherwise(F.btrim(F.col(f"s_{key}")))
+    return F.when(~present(key), F.lit("")).otherwise(strip_outer_space(F.col(f"s_{key}")))
 
 
 def canonical_records(records: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -168,7 +168,7 @@ def canonical_records(records: DataFrame, profiles: DataFrame) -> DataFrame:
         "file_name",
         "pos",
         "league_id",
-        F.col("d_id").cast("long").alias("record_id"),
+        F.coalesce(F.expr("try_cast(s_id AS bigint)"), F.col("d_id").cast("long")).alias("record_id"),
         F.coalesce("league_name", F.lit("Unknown")).alias("league"),
         F.date_trunc("minute", epoch_to_timestamp(numeric("date_unix"))).alias("date"),
         _trimmed_name("home_name").alias("home_team"),

@@ -27,6 +27,8 @@ MARKET_B_COLUMNS = [
     "total_goals", "pre_total_xg", "IP_OVER", "CTMCL", "odds_ft_home_team_win_prob", "odds_ft_draw_prob",
     "odds_ft_away_team_win_prob", "odds_ft_1_prob", "odds_ft_2_prob", "avg_goals_market",
 ]
+# Columns of layout B that no strict rule looks at.
+UNJUDGED_B_COLUMNS = ["league", "game_week", *C.POTENTIALS, *C.OPTIONAL_COUNTS]
 CANONICAL_A_COLUMNS = [
     "match_id", "date", "home_team", "away_team", "league", "stadium", "game_week", "home_goals", "away_goals",
     "pre_home_xg", "pre_away_xg", "pre_match_home_ppg", "pre_match_away_ppg", "avg_goals_market", "btts_pct",
@@ -48,43 +50,50 @@ def raw_matches_a(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "matches_a")
 
 
-def canonical_b(raw: DataFrame) -> DataFrame:
-    return C.normalize_layout_b(raw)
+def canonical_b(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    return C.normalize_layout_b(raw, columns)
 
 
-def canonical_a(raw: DataFrame) -> DataFrame:
-    return C.normalize_layout_a(raw)
+def canonical_a(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    return C.normalize_layout_a(raw, columns)
 
 
-def judged_b(raw: DataFrame) -> DataFrame:
-    """Canonical layout B lines with market columns and ``reject_reason``."""
-    return with_reject_reason(C.with_market_columns(canonical_b(raw), "b"), "b")
+def judged_b(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Canonical layout B lines with market columns and ``reject_reason``.
+
+    With ``columns`` only those and what the rules look at are read.
+    """
+    if columns is not None:
+        columns = [*columns, *(c for c in CANONICAL_B_COLUMNS if c not in UNJUDGED_B_COLUMNS)]
+    absent = C.absent_odds(raw, "b")
+    return with_reject_reason(C.with_market_columns(canonical_b(raw, columns), "b", absent), "b", absent)
 
 
 def judged_a(raw: DataFrame) -> DataFrame:
-    return with_reject_reason(C.with_market_columns(canonical_a(raw), "a"), "a")
+    absent = C.absent_odds(raw, "a")
+    return with_reject_reason(C.with_market_columns(canonical_a(raw), "a", absent), "a", absent)
 
 
-def finish_clean_b(kept: DataFrame) -> DataFrame:
+def finish_clean_b(kept: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Kept layout B lines -> the cleaned table (optional statistics filled, fixed column order)."""
-    return C.fill_optional_stats(kept).select(*CANONICAL_B_COLUMNS, *MARKET_B_COLUMNS)
+    return C.fill_optional_stats(kept).select(*(columns or [*CANONICAL_B_COLUMNS, *MARKET_B_COLUMNS]))
 
 
 def finish_clean_a(kept: DataFrame) -> DataFrame:
     return kept.select(*CANONICAL_A_COLUMNS, *MARKET_A_COLUMNS)
 
 
-def clean_b(raw: DataFrame) -> DataFrame:
-    """Strictly cleaned layout B matches (optional statistics filled)."""
-    return finish_clean_b(judged_b(raw).where(F.col("reject_reason").isNull()))
+def clean_b(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Strictly cleaned layout B matches (optional statistics filled), all columns or those named."""
+    return finish_clean_b(judged_b(raw, columns).where(F.col("reject_reason").isNull()), columns)
 
 
 def clean_a(raw: DataFrame) -> DataFrame:
     return finish_clean_a(judged_a(raw).where(F.col("reject_reason").isNull()))
 
 
-def clean_matches_b(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_b(raw_matches_b(spark, folder))
+def clean_matches_b(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    return clean_b(raw_matches_b(spark, folder), columns)
 
 
 def clean_matches_a(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ from matchframe.operators.elo import elo_ratings
 from matchframe.operators.ordering import first_rows, skip_first, time_split
 from matchframe.operators.stats import exact_median
 from matchframe.plans import matches as M
-from matchframe.plans.profiles import PROFILES, Profile
+from matchframe.plans.profiles import Profile
 from matchframe.session import cut_lineage, run_dir
 from matchframe.sources.feed import explode_documents
 from matchframe.sources.tables import read_table
@@ -80,7 +80,7 @@ def ingest_feed(files: DataFrame, profiles: DataFrame) -> DataFrame:
     stream of landed files.  ``match_id`` hashes (file, position): the same
     landed record always gets the same id.
     """
-    records = FD.canonical_records(explode_documents(files), profiles)
+    records = FD.canonical_records(explode_documents(files, limit=None), profiles)
     filled = FD.backfill(records, FD.league_profiles(profiles, profiles.select("league_id")))
     with_id = filled.withColumn("match_id", F.xxhash64("file_name", "pos"))
     return C.with_market_columns(with_id, "a")
@@ -92,6 +92,13 @@ def feed_matches(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_feed(files, profiles)
 
 
+def write_ledger(judged: DataFrame, job: str) -> str:
+    """Writes the drop ledger of judged lines and returns its folder."""
+    out = run_dir(judged.sparkSession, job)
+    CL.cleaning_ledger(judged.select("reject_reason")).coalesce(1).write.mode("errorifexists").parquet(out)
+    return out
+
+
 def cleaned_matches(profile: Profile, spark: SparkSession, folder: str) -> DataFrame:
     if profile.source == "b":
         raw = M.raw_matches_b(spark, folder)
@@ -103,7 +110,9 @@ def cleaned_matches(profile: Profile, spark: SparkSession, folder: str) -> DataF
         if profile.cleaning == "essentials":
             canon = C.with_market_columns(M.canonical_a(raw), "a")
             return canon.where(CL.essentials_kept(canon))
-        return M.clean_a(raw)
+        judged = cut_lineage(M.judged_a(raw), f"{profile.name}_judged")
+        write_ledger(judged, f"{profile.name}_ledger")
+        return M.finish_clean_a(judged.where(F.col("reject_reason").isNull()))
     feed = feed_matches(spark, folder)
     # A document landed twice repeats its records; each landed copy is a separate
     # row, so the history key adds the copy number within its (file, position) group.
@@ -217,14 +226,14 @@ class JobResult:
     split: DataFrame
 
 
-def run_profile(name: str, spark: SparkSession, folder: str) -> JobResult:
-    profile = PROFILES[name]
+def run_profile(profile: Profile, spark: SparkSession, folder: str) -> JobResult:
+    """Fits the profile's models and grades them on the test split."""
+    name = profile.name
     table = feature_table(profile, spark, folder)
     split = cut_lineage(time_split(table, pos_col="split_pos"), f"{name}_split")
     fitted, split = fit_profile(profile, split)
-    graded = cut_lineage(score(profile, fitted, split), f"{name}_graded")
-    test = graded.where(F.col("split") == "test")
-    comparison = MT.compare_models(test)
+    graded = cut_lineage(score(profile, fitted, split.where(F.col("split") == "test")), f"{name}_graded")
+    comparison = MT.compare_models(graded)
     ranked = comparison.join(MT.rank_models(comparison).select("model", "rank"), "model")
     return JobResult(ranked.orderBy("rank"), graded, fitted, split)
 

@@ -8,6 +8,8 @@ docstring of each says what the job answers.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ from matchframe.operators.ordering import time_split as _time_split
 from matchframe.operators.stats import exact_median
 from matchframe.plans import matches as M
 from matchframe.plans import pipeline as P
-from matchframe.plans.profiles import PROFILES
+from matchframe.plans.profiles import PROFILES, Profile
 from matchframe.session import cut_lineage, run_dir
 from matchframe.sources.feed import explode_documents
 from matchframe.sources.feed import feed_records as _feed_records
@@ -49,22 +51,26 @@ def canonical_matches_a(spark: SparkSession, folder: str) -> DataFrame:
 
 def market_line(spark: SparkSession, folder: str) -> DataFrame:
     """Match totals and the total-goals line implied by the over-2.5 odds, per layout B line."""
-    return canonical_matches_b(spark, folder).select("match_id", *C.market_line_columns())
+    read = ["home_goals", "away_goals", "pre_home_xg", "pre_away_xg", "odds_over25"]
+    return M.canonical_b(M.raw_matches_b(spark, folder), read).select("match_id", *C.market_line_columns())
 
 
 def implied_win_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Implied home / draw / away win probabilities (margin kept), per layout B line."""
-    return canonical_matches_b(spark, folder).select("match_id", *C.win_probability_columns())
+    canon = M.canonical_b(M.raw_matches_b(spark, folder), C.WIN_ODDS)
+    return canon.select("match_id", *C.win_probability_columns())
 
 
 def market_goals_from_potentials(spark: SparkSession, folder: str) -> DataFrame:
     """Market goal expectation from the over-1.5 and over-2.5 potentials, per layout B line."""
-    return canonical_matches_b(spark, folder).select("match_id", C.market_goals_from_potentials())
+    canon = M.canonical_b(M.raw_matches_b(spark, folder), ["o15_potential", "o25_potential"])
+    return canon.select("match_id", C.market_goals_from_potentials())
 
 
 def fill_optional_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Layout B potentials, attacks and penalties with their defaults filled."""
-    filled = C.fill_optional_stats(canonical_matches_b(spark, folder))
+    canon = M.canonical_b(M.raw_matches_b(spark, folder), [*C.POTENTIALS, *C.OPTIONAL_COUNTS])
+    filled = C.fill_optional_stats(canon)
     return filled.select("match_id", *C.POTENTIALS, *[
         f"{s}_{c}" for s in ("home", "away") for c in ("attacks", "dangerous_attacks", "penalties_won")
     ])
@@ -150,9 +156,15 @@ def essentials_filter_top6(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- history of cleaned layout B matches
 
 
-def _clean_b(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned layout B matches, written once: history jobs read them from many branches."""
-    return cut_lineage(M.clean_matches_b(spark, folder), "clean_b")
+def _clean_b(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Cleaned layout B matches, written once: history jobs read them from many branches.
+
+    With ``columns`` only those are read and written, besides ``match_id`` and ``date``.
+    """
+    return cut_lineage(M.clean_matches_b(spark, folder, ["match_id", "date", *columns] if columns else None), "clean_b")
+
+
+RESULT = ["home_team", "away_team", "home_goals", "away_goals"]
 
 
 VENUE_COLUMNS = [
@@ -199,7 +211,7 @@ def streak_and_form_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def head_to_head_record(spark: SparkSession, folder: str) -> DataFrame:
     """The two teams' earlier meetings at either venue, seen from today's home team."""
-    return H.head_to_head(_clean_b(spark, folder)).select("match_id", *H2H_COLUMNS)
+    return H.head_to_head(_clean_b(spark, folder, *RESULT)).select("match_id", *H2H_COLUMNS)
 
 
 def rest_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,17 +223,17 @@ def rest_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def league_average_goals(spark: SparkSession, folder: str) -> DataFrame:
     """Mean total goals of the league's earlier matches, lagging one match."""
-    return H.league_average_goals(_clean_b(spark, folder)).select("match_id", "league_avg_goals")
+    return H.league_average_goals(_clean_b(spark, folder, "league", "total_goals")).select("match_id", "league_avg_goals")
 
 
 def elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Pre-match Elo ratings of both teams across all competitions."""
-    return _elo(_clean_b(spark, folder))
+    return _elo(_clean_b(spark, folder, *RESULT))
 
 
 def team_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Each team's current Elo rating after all cleaned layout B matches, with its match count."""
-    return current_ratings(_clean_b(spark, folder))
+    return current_ratings(_clean_b(spark, folder, *RESULT))
 
 
 def prior_match_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -262,7 +274,7 @@ def skip_warmup(spark: SparkSession, folder: str, n: int = 30) -> DataFrame:
 
 def chronological_index(spark: SparkSession, folder: str) -> DataFrame:
     """0-based position of each cleaned layout B match in (date, match_id) order."""
-    return _chrono(_clean_b(spark, folder).select("match_id", "date")).select("match_id", "idx")
+    return _chrono(M.clean_matches_b(spark, folder, ["match_id", "date"])).select("match_id", "idx")
 
 
 def league_over_under_form(spark: SparkSession, folder: str) -> DataFrame:
@@ -463,7 +475,9 @@ def rank_models_on_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scores(spark: SparkSession, folder: str) -> DataFrame:
-    clean = M.clean_matches_b(spark, folder)
+    probabilities = ["odds_ft_home_team_win_prob", "odds_ft_away_team_win_prob"]
+    read = ["match_id", "date", "league", *RESULT, "total_goals", "CTMCL", "IP_OVER", *probabilities]
+    clean = M.clean_matches_b(spark, folder, read)
     return _forecast_scores(read_table(spark, folder, "forecasts"), clean)
 
 
@@ -785,14 +799,17 @@ def history_defaults_top6(spark: SparkSession, folder: str) -> DataFrame:
 def model_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The 26-feature layout B matrix: weighted features of the rows with no null feature, by match."""
     profile = PROFILES["scored26"]
-    table = P.feature_table(profile, spark, folder)
-    return table.select(
+    clean = _clean_b(spark, folder)
+    table = clean.join(P.history_features(clean, "b"), "match_id").select(
+        "*", F.col("pre_home_xg").alias("team_a_xg_prematch"), F.col("pre_away_xg").alias("team_b_xg_prematch")
+    )
+    return table.dropna(subset=profile.features).select(
         "match_id", *[(F.lit(profile.weights.get(f, 1.0)) * F.col(f)).alias(f) for f in profile.features]
     )
 
 
 def _benchmark(name: str, spark: SparkSession, folder: str) -> DataFrame:
-    return P.run_profile(name, spark, folder).comparison
+    return P.run_profile(PROFILES[name], spark, folder).comparison
 
 
 def top6_model_benchmark(spark: SparkSession, folder: str) -> DataFrame:
@@ -815,24 +832,32 @@ def feed40_model_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     return _benchmark("feed40", spark, folder)
 
 
-def _export(name: str, spark: SparkSession, folder: str) -> DataFrame:
-    profile = PROFILES[name]
-    result = P.run_profile(name, spark, folder)
-    test = result.graded.where(F.col("split") == "test")
+def _export(profile: Profile, spark: SparkSession, folder: str) -> DataFrame:
+    name = profile.name
+    test = P.run_profile(profile, spark, folder).graded
     rows = P.export_rows(test, P.export_columns(profile))
     files = P.write_prediction_csv(rows, spark, f"{name}_predictions")
+    if profile.export_columns == "scored25":
+        bands = run_dir(spark, f"{name}_confidence_bands")
+        MT.confidence_bands(test).coalesce(1).write.mode("errorifexists").parquet(bands)
     manifest = MT.output_manifest(test, files)
     return manifest.withColumn("columns", F.lit(len(P.export_columns(profile))))
 
 
-def scored26_prediction_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Whole 26-feature layout B job with the 20,000-line cap: one graded CSV per model, and its manifest."""
-    return _export("scored26", spark, folder)
+def scored26_prediction_export(spark: SparkSession, folder: str, row_cap: int | None = None) -> DataFrame:
+    """Whole 26-feature layout B job: one graded CSV per model, and its manifest.
+
+    ``row_cap`` takes only that many lines, in file order, for a quick trial.
+    """
+    return _export(replace(PROFILES["scored26"], row_cap=row_cap), spark, folder)
 
 
 def scored25_prediction_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Whole 25-feature layout B job without the cap: one 60-column CSV per model, and its manifest."""
-    return _export("scored25", spark, folder)
+    """Whole 25-feature layout B job: one 60-column CSV per model, and its manifest.
+
+    The accuracy of each model's confidence bands is written beside the CSV files.
+    """
+    return _export(PROFILES["scored25"], spark, folder)
 
 
 # ---------------------------------------------------------------- forecast export

@@ -3,7 +3,7 @@
 A landed file is one row ``(file_name, league_id, fetched_at, body)``.  The
 body is parsed once into a ``VARIANT``; a body that is not JSON, not an
 object, or has no ``data`` array yields no records.  At most ``limit`` records
-are taken per document, in document order.  Files landed twice give their
+are taken per document, in document order, or all with no limit.  Files landed twice give their
 records twice (bag semantics).
 """
 
@@ -15,11 +15,20 @@ from pyspark.sql import functions as F
 RECORDS_PER_DOCUMENT = 300
 
 
-def explode_documents(files: DataFrame, limit: int = RECORDS_PER_DOCUMENT) -> DataFrame:
-    """(file_name, league_id, fetched_at, pos, rec VARIANT) per record."""
-    data = F.try_variant_get(F.try_parse_json(F.col("body")), "$.data", "array<variant>")
+def explode_documents(files: DataFrame, limit: int | None = RECORDS_PER_DOCUMENT) -> DataFrame:
+    """(file_name, league_id, fetched_at, pos, rec VARIANT) per record; ``limit`` None takes all.
+
+    Where a record repeats a key, its last value counts.
+    """
+    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # the parser stops after one value: as an array's only element, a body can't be followed by anything else
+    body = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    alone = F.try_variant_get(body, "$[1]", "variant").isNull()
+    data = F.when(alone, F.try_variant_get(body, "$[0].data", "array<variant>"))
+    if limit is not None:
+        data = F.slice(data, 1, limit)
     return files.select(
-        "file_name", "league_id", "fetched_at", F.posexplode(F.slice(data, 1, limit)).alias("pos", "rec")
+        "file_name", "league_id", "fetched_at", F.posexplode(data).alias("pos", "rec")
     ).select("file_name", "league_id", "fetched_at", F.col("pos").cast("int").alias("pos"), "rec")
 
 
