@@ -156,7 +156,7 @@ def canonical_records(records: DataFrame, profiles: DataFrame) -> DataFrame:
     ``records`` carries ``rec`` as a VARIANT (see :func:`explode_documents`).
     The league comes from the file's league id, not from the record.
     """
-    f = _facets(records, ["file_name", "pos", "league_id"])
+    f = _facets(records, ["file_name", "fetched_at", "pos", "league_id"])
     status = F.lower(F.col("s_status"))
     goals_ok = numeric("homeGoalCount").isNotNull() & numeric("awayGoalCount").isNotNull()
     nulled = is_json_null("home_name") | is_json_null("away_name") | is_json_null("game_week")
@@ -166,6 +166,7 @@ def canonical_records(records: DataFrame, profiles: DataFrame) -> DataFrame:
     with_league = kept.join(names, "league_id", "left")
     return typed_boundary(with_league.select(
         "file_name",
+        "fetched_at",
         "pos",
         "league_id",
         F.coalesce(F.expr("try_cast(s_id AS bigint)"), F.col("d_id").cast("long")).alias("record_id"),

@@ -796,14 +796,19 @@ def history_defaults_top6(spark: SparkSession, folder: str) -> DataFrame:
     return table.select("match_id", *TOP6_HISTORY_OUTPUT)
 
 
-def model_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """The 26-feature layout B matrix: weighted features of the rows with no null feature, by match."""
-    profile = PROFILES["scored26"]
+def complete_feature_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned layout B matches with their history, where none of the 26 features is missing."""
     clean = _clean_b(spark, folder)
     table = clean.join(P.history_features(clean, "b"), "match_id").select(
         "*", F.col("pre_home_xg").alias("team_a_xg_prematch"), F.col("pre_away_xg").alias("team_b_xg_prematch")
     )
-    return table.dropna(subset=profile.features).select(
+    return table.dropna(subset=PROFILES["scored26"].features)
+
+
+def model_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The 26-feature layout B matrix: weighted features of the rows with no null feature, by match."""
+    profile = PROFILES["scored26"]
+    return complete_feature_rows(spark, folder).select(
         "match_id", *[(F.lit(profile.weights.get(f, 1.0)) * F.col(f)).alias(f) for f in profile.features]
     )
 
