@@ -123,22 +123,14 @@ def first_truthy_number(key: str, alternative: str | None) -> Column:
     return F.when(truthy(key), numeric(key)).when(truthy(alternative), numeric(alternative))
 
 
-DIMENSION_MAX_ROWS = 100_000
-
-
-def small_dimension(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking it has at most ``max_rows`` rows."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def league_profiles(profiles: DataFrame, league_ids: DataFrame) -> DataFrame:
     """J1: one row per requested league id with its name and profile, defaults filling gaps.
 
-    ``profiles`` is the league dimension (one row per competition); it is
-    broadcast when its size check passes, joined by shuffle otherwise.
+    ``profiles`` is the league dimension (one row per competition); Spark
+    broadcasts it while its size is below the session's limit.
     """
     ids = league_ids.select("league_id").distinct()
-    joined = ids.join(small_dimension(profiles), "league_id", "left")
+    joined = ids.join(profiles, "league_id", "left")
     return joined.select(
         "league_id",
         F.coalesce("league_name", F.lit("Unknown")).alias("league"),
@@ -162,7 +154,7 @@ def canonical_records(records: DataFrame, profiles: DataFrame) -> DataFrame:
     nulled = is_json_null("home_name") | is_json_null("away_name") | is_json_null("game_week")
     kept = f.where(F.coalesce(status.isin(COMPLETED), F.lit(False)) & goals_ok & ~nulled)
 
-    names = small_dimension(profiles.select("league_id", F.col("league_name")))
+    names = profiles.select("league_id", "league_name")
     with_league = kept.join(names, "league_id", "left")
     return typed_boundary(with_league.select(
         "file_name",
@@ -188,7 +180,7 @@ def backfill(canonical: DataFrame, profile: DataFrame) -> DataFrame:
     p = profile.select(
         F.col("league_id").alias("_lid"), *[F.col(k).alias(f"_p_{k}") for k in DEFAULT_PROFILE]
     )
-    j = canonical.join(small_dimension(p), canonical["league_id"] == p["_lid"], "left")
+    j = canonical.join(p, canonical["league_id"] == p["_lid"], "left")
 
     def prof(k: str) -> Column:
         return F.coalesce(F.col(f"_p_{k}"), F.lit(DEFAULT_PROFILE[k]))

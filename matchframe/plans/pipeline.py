@@ -114,10 +114,12 @@ def cleaned_matches(profile: Profile, spark: SparkSession, folder: str) -> DataF
         write_ledger(judged, f"{profile.name}_ledger")
         return M.finish_clean_a(judged.where(F.col("reject_reason").isNull()))
     feed = feed_matches(spark, folder)
-    # A document landed twice repeats its records; each landed copy is a separate
-    # row, so the history key adds the copy number within its (file, position) group.
+    # A document landed twice repeats its records.  Each landed copy is a separate
+    # row: the first keeps its landing id, further ones get an id of their own.
     copy = F.row_number().over(Window.partitionBy("file_name", "pos").orderBy("match_id"))
-    feed = feed.withColumn("match_id", F.xxhash64("file_name", "pos", copy))
+    feed = feed.withColumn("copy", copy).withColumn(
+        "match_id", F.when(F.col("copy") == 1, F.col("match_id")).otherwise(F.xxhash64("file_name", "pos", "copy"))
+    ).drop("copy")
     judged = feed.withColumn("reject_reason", CL.reject_reason(FD.feed_rules()))
     return judged.where(F.col("reject_reason").isNull()).drop("reject_reason")
 

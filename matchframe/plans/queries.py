@@ -481,8 +481,13 @@ def _scores(spark: SparkSession, folder: str) -> DataFrame:
     return _forecast_scores(read_table(spark, folder, "forecasts"), clean)
 
 
+def _grades(spark: SparkSession, folder: str) -> DataFrame:
+    return G.graded(_scores(spark, folder))
+
+
 def _graded(spark: SparkSession, folder: str) -> DataFrame:
-    return cut_lineage(G.graded(_scores(spark, folder)), "graded")
+    """The grades as a written table, for reports that read them more than once."""
+    return cut_lineage(_grades(spark, folder), "graded")
 
 
 def forecast_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -513,48 +518,48 @@ def error_buckets(spark: SparkSession, folder: str) -> DataFrame:
 
 def ou_confidence(spark: SparkSession, folder: str) -> DataFrame:
     """0-100 confidence in each over/under call."""
-    g = _graded(spark, folder)
+    g = _grades(spark, folder)
     return g.select("forecast_id", "ou_confidence", "ou_confidence_label")
 
 
 def ml_confidence(spark: SparkSession, folder: str) -> DataFrame:
     """0-100 confidence in each match-winner call."""
-    return _graded(spark, folder).select("forecast_id", "ml_confidence", "ml_confidence_label")
+    return _grades(spark, folder).select("forecast_id", "ml_confidence", "ml_confidence_label")
 
 
 def overall_confidence(spark: SparkSession, folder: str) -> DataFrame:
     """Mean of the two confidences per forecast, with its label."""
-    return _graded(spark, folder).select("forecast_id", "overall_confidence", "overall_confidence_label")
+    return _grades(spark, folder).select("forecast_id", "overall_confidence", "overall_confidence_label")
 
 
 def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Per model: MAE, RMSE and R² for home, away and total goals."""
-    return MT.regression_metrics(_graded(spark, folder))
+    return MT.regression_metrics(_grades(spark, folder))
 
 
 def prediction_bias(spark: SparkSession, folder: str) -> DataFrame:
     """Per model and target: mean predicted against mean actual goals."""
-    return MT.prediction_bias(_graded(spark, folder))
+    return MT.prediction_bias(_grades(spark, folder))
 
 
 def tolerance_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Per model: share of home / away predictions within half a goal."""
-    return MT.tolerance_accuracy(_graded(spark, folder))
+    return MT.tolerance_accuracy(_grades(spark, folder))
 
 
 def over_under_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Per model: over/under accuracy and its edge over a coin flip."""
-    return MT.over_under_accuracy(_graded(spark, folder))
+    return MT.over_under_accuracy(_grades(spark, folder))
 
 
 def over_under_confusion(spark: SparkSession, folder: str) -> DataFrame:
     """Per model: confusion counts of over calls, precision, recall and F1."""
-    return MT.over_under_confusion(_graded(spark, folder))
+    return MT.over_under_confusion(_grades(spark, folder))
 
 
 def moneyline_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Per model: match-winner accuracy and its edge over the three-way chance level."""
-    return MT.moneyline_accuracy(_graded(spark, folder))
+    return MT.moneyline_accuracy(_grades(spark, folder))
 
 
 def error_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -564,7 +569,7 @@ def error_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def error_percentiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Per model: approximate deciles of the total-goals error."""
-    return MT.error_percentiles_approx(_graded(spark, folder))
+    return MT.error_percentiles_approx(_grades(spark, folder))
 
 
 def error_bucket_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -574,7 +579,7 @@ def error_bucket_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def type_a_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per model: near-exact total predictions (error at most 0.2 goals)."""
-    return MT.type_a_report(_graded(spark, folder))
+    return MT.type_a_report(_grades(spark, folder))
 
 
 def bucket_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -589,7 +594,7 @@ def confidence_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def confidence_bands(spark: SparkSession, folder: str) -> DataFrame:
     """Per model: accuracy in high / medium / low overall-confidence bands and overall."""
-    return MT.confidence_bands(_graded(spark, folder))
+    return MT.confidence_bands(_grades(spark, folder))
 
 
 def confidence_cohorts(spark: SparkSession, folder: str) -> DataFrame:
@@ -599,7 +604,7 @@ def confidence_cohorts(spark: SparkSession, folder: str) -> DataFrame:
 
 def confidence_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """Per model: over/under accuracy by overall-confidence band."""
-    return MT.confidence_calibration(_graded(spark, folder))
+    return MT.confidence_calibration(_grades(spark, folder))
 
 
 def compare_models(spark: SparkSession, folder: str) -> DataFrame:
