@@ -165,6 +165,7 @@ def _clean_b(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
 
 
 RESULT = ["home_team", "away_team", "home_goals", "away_goals"]
+EXPECTED = ["pre_home_xg", "pre_away_xg"]
 
 
 VENUE_COLUMNS = [
@@ -204,7 +205,7 @@ def recent_form(spark: SparkSession, folder: str) -> DataFrame:
 
 def streak_and_form_points(spark: SparkSession, folder: str) -> DataFrame:
     """Each side's current win streak and form points over its last five venue matches."""
-    return H.venue_and_rest_features(_clean_b(spark, folder), with_rest=False).select(
+    return H.venue_and_rest_features(_clean_b(spark, folder, *RESULT, *EXPECTED), with_rest=False).select(
         "match_id", "home_win_streak", "away_win_streak", "home_form_points", "away_form_points"
     )
 
@@ -216,7 +217,7 @@ def head_to_head_record(spark: SparkSession, folder: str) -> DataFrame:
 
 def rest_days(spark: SparkSession, folder: str) -> DataFrame:
     """Whole days since each team last played at any venue."""
-    return H.venue_and_rest_features(_clean_b(spark, folder), with_recent=False).select(
+    return H.venue_and_rest_features(_clean_b(spark, folder, *RESULT, *EXPECTED), with_recent=False).select(
         "match_id", "days_since_last_home", "days_since_last_away"
     )
 
@@ -238,7 +239,7 @@ def team_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 def prior_match_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many earlier matches feed each history family of a match."""
-    clean = _clean_b(spark, folder)
+    clean = _clean_b(spark, folder, *RESULT, *EXPECTED, "league", "total_goals")
     venue = H.venue_and_rest_features(clean, with_recent=False).select(
         "match_id", "home_prior_home", "away_prior_away", "home_prior_any", "away_prior_any"
     )
@@ -262,12 +263,12 @@ def _complete_history(clean: DataFrame) -> DataFrame:
 
 def complete_history_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned layout B matches whose every history column is present."""
-    return _complete_history(_clean_b(spark, folder))
+    return _complete_history(_clean_b(spark, folder, *RESULT, *EXPECTED))
 
 
 def skip_warmup(spark: SparkSession, folder: str, n: int = 30) -> DataFrame:
     """Complete-history matches after the first ``n`` in kickoff order."""
-    clean = _clean_b(spark, folder)
+    clean = _clean_b(spark, folder, *RESULT, *EXPECTED)
     kept = clean.select("match_id", "date").join(_complete_history(clean), "match_id")
     return skip_first(kept, n).select("match_id")
 
@@ -279,7 +280,7 @@ def chronological_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def league_over_under_form(spark: SparkSession, folder: str) -> DataFrame:
     """Per league: how well earlier venue scoring form calls over/under against the market line."""
-    clean = _clean_b(spark, folder)
+    clean = _clean_b(spark, folder, *RESULT, *EXPECTED, "league", "total_goals", "CTMCL")
     form = H.venue_and_rest_features(clean, with_recent=False, with_rest=False).select(
         "match_id", "home_goals_avg", "away_goals_avg"
     )
