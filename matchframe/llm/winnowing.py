@@ -33,7 +33,7 @@ def select(text: str, gram: int = GRAM, window: int = WINDOW) -> tuple[np.ndarra
         return chars, np.zeros(0, np.int64)
     gram = min(gram, len(chars))
     # rolling by doubling: the hash of a run is that of its halves
-    hashes, length, base = chars + np.uint64(1), 1, np.array(0x9E3779B97F4A7C15, np.uint64)
+    hashes, length, base = chars + np.uint64(1), 1, np.array([0x9E3779B97F4A7C15], np.uint64)
     done, power = None, base
     covered = 0
     while True:
