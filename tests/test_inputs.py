@@ -15,6 +15,7 @@ from matchframe.operators import cleaning as CL
 from matchframe.plans import matches as M
 from matchframe.plans import pipeline as P
 from matchframe.plans import queries as Q
+from matchframe.plans.exports import load_csv_exports
 from matchframe.plans.profiles import PROFILES
 from matchframe.sources.csv import scan_matches_csv
 from matchframe.sources.feed import explode_documents, feed_records
@@ -91,3 +92,17 @@ def test_feature_matrix_keeps_every_complete_match(spark, small):
 def test_whole_jobs_write_their_reports(spark, small, job):
     folder = small.replace("sf0.001", "sf0.01")
     assert job(spark, folder).count() == 3
+
+
+def test_csv_exports_in_any_column_order(spark, small, tmp_path):
+    lines = spark.read.parquet(f"{small}/matches_a.parquet").drop("line_no", "source_file").limit(40).toPandas()
+    lines.loc[0, "stadium_name"] = ' The "Old", \n Ground '
+    lines.to_csv(tmp_path / "one.csv", index=False)
+    lines[lines.columns[::-1]].to_csv(tmp_path / "two.csv", index=False)
+    rows = load_csv_exports(spark, str(tmp_path)).collect()
+    one, two = (sorted(tuple(r)[1:] for r in rows if r.source_file == name) for name in ("one.csv", "two.csv"))
+    assert one and repr(one) == repr(two)
+    assert all(r.stadium == ' The "Old", \n Ground ' for r in rows if r.line_in_file == 1)
+    lines.drop(columns="home_team_name").to_csv(tmp_path / "three.csv", index=False)
+    with pytest.raises(ValueError, match="home_team_name"):
+        load_csv_exports(spark, str(tmp_path))
