@@ -186,7 +186,7 @@ def market_line_columns(with_odds: bool = True) -> list[Column]:
 
 
 def win_probability_columns(with_aliases: bool = True) -> list[Column]:
-    """P12: 1 / odds for home, draw and away; the bookmaker margin is kept."""
+    """1 / odds for home, draw and away; the bookmaker margin is kept."""
     cols = [safe_reciprocal(F.col(c)).alias(f"{c}_prob") for c in WIN_ODDS]
     if with_aliases:
         cols += [
@@ -197,7 +197,7 @@ def win_probability_columns(with_aliases: bool = True) -> list[Column]:
 
 
 def market_goals_from_potentials() -> Column:
-    """P13: 2.5 + (o25 - o15)/100 clipped to [0.5, 6], NULL when a potential is NULL."""
+    """2.5 + (o25 - o15)/100 clipped to [0.5, 6], NULL when a potential is NULL."""
     raw = F.lit(2.5) + (F.col("o25_potential") - F.col("o15_potential")) / F.lit(100.0)
     return clip(raw, 0.5, 6.0).alias("avg_goals_market")
 
@@ -211,7 +211,7 @@ def with_market_columns(df: DataFrame, layout: str, absent: Collection[str] = ()
 
 
 def fill_optional_stats(df: DataFrame) -> DataFrame:
-    """I1: potentials -> 50 when NULL; attacks, dangerous attacks and penalties -> 0."""
+    """Potentials -> 50 when NULL; attacks, dangerous attacks and penalties -> 0."""
     potentials, counts = ([c for c in names if c in df.columns] for names in (POTENTIALS, OPTIONAL_COUNTS))
     df = df.fillna(50.0, subset=potentials) if potentials else df
     return df.fillna(0.0, subset=counts) if counts else df

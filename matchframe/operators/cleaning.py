@@ -99,7 +99,7 @@ def rule_names(layout: str) -> list[str]:
 
 
 def cleaning_ledger(judged: DataFrame) -> DataFrame:
-    """A3: lines per first failing rule (zero counts omitted) plus the ``kept`` row.
+    """Lines per first failing rule (zero counts omitted) plus the ``kept`` row.
 
     ``pct_of_input`` divides by the input line count, taken from the same small
     aggregate with a window over its few rows; it is NULL for an empty table.
@@ -120,7 +120,7 @@ def _whole():
 
 
 def essentials_kept(df_with_market: DataFrame) -> Column:
-    """F6 + F12 of the six-model profile: over-odds checks, then essential fields present and positive."""
+    """The six-model profile's filter: over-odds checks, then essential fields present and positive."""
     positive = [
         "pre_home_xg", "pre_away_xg", "pre_match_home_ppg", "pre_match_away_ppg", "avg_goals_market",
         "btts_pct", "over15_pct", "over25_pct", "over35_pct",
@@ -134,7 +134,7 @@ def essentials_kept(df_with_market: DataFrame) -> Column:
 
 
 def target_summary(df: DataFrame) -> DataFrame:
-    """A1: mean and sample deviation of home, away and total goals."""
+    """Mean and sample deviation of home, away and total goals."""
     aggs = [F.count(F.lit(1)).alias("rows")]
     for c in ("home_goals", "away_goals", "total_goals"):
         aggs += [F.avg(c).alias(f"{c}_mean"), F.stddev_samp(c).alias(f"{c}_std")]
@@ -142,7 +142,7 @@ def target_summary(df: DataFrame) -> DataFrame:
 
 
 def market_line_summary(df: DataFrame) -> DataFrame:
-    """A2: the market line right after the over-odds checks."""
+    """The market line right after the over-odds checks."""
     return df.agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg("CTMCL").alias("ctmcl_mean"),
@@ -154,7 +154,7 @@ def market_line_summary(df: DataFrame) -> DataFrame:
 
 
 def null_profile(df: DataFrame, columns: list[str]) -> DataFrame:
-    """A4: null count per column and in total, in one pass (``count_if`` + ``unpivot``)."""
+    """Null count per column and in total, in one pass (``count_if`` + ``unpivot``)."""
     counts = df.agg(
         F.count(F.lit(1)).alias("_rows"),
         *[F.count_if(F.col(c).isNull()).alias(c) for c in columns],

@@ -1,4 +1,4 @@
-"""Elo ratings (W16): a sequential fold over matches in kickoff order.
+"""Elo ratings: a sequential fold over matches in kickoff order.
 
 Each update is non-linear in two teams' ratings, so the fold cannot be
 expressed as a window or an associative combine.  What *is* independent are

@@ -1,4 +1,4 @@
-"""Feed records -> canonical matches with deterministic backfills (F1, P3, P6, J1, I5-I10, A5).
+"""Feed records -> canonical matches with deterministic backfills.
 
 Feed records are loosely typed: a key may be absent, JSON null, a number, a
 numeric string, or come under an alternative name.  Values are read from the
@@ -124,7 +124,7 @@ def first_truthy_number(key: str, alternative: str | None) -> Column:
 
 
 def league_profiles(profiles: DataFrame, league_ids: DataFrame) -> DataFrame:
-    """J1: one row per requested league id with its name and profile, defaults filling gaps.
+    """One row per requested league id with its name and profile, defaults filling gaps.
 
     ``profiles`` is the league dimension (one row per competition); Spark
     broadcasts it while its size is below the session's limit.
@@ -143,7 +143,7 @@ def _trimmed_name(key: str) -> Column:
 
 
 def canonical_records(records: DataFrame, profiles: DataFrame) -> DataFrame:
-    """F1 + P3: completed object records mapped to canonical columns, raw values not yet filled.
+    """Completed object records mapped to canonical columns, raw values not yet filled.
 
     ``records`` carries ``rec`` as a VARIANT (see :func:`explode_documents`).
     The league comes from the file's league id, not from the record.
@@ -176,7 +176,7 @@ def canonical_records(records: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def backfill(canonical: DataFrame, profile: DataFrame) -> DataFrame:
-    """I5-I10: deterministic fills from the league profile, each with an ``*_imputed`` flag."""
+    """Deterministic fills from the league profile, each with an ``*_imputed`` flag."""
     p = profile.select(
         F.col("league_id").alias("_lid"), *[F.col(k).alias(f"_p_{k}") for k in DEFAULT_PROFILE]
     )
@@ -230,7 +230,7 @@ def backfill(canonical: DataFrame, profile: DataFrame) -> DataFrame:
 
 
 def provenance_report(filled: DataFrame) -> DataFrame:
-    """A5: real and backfilled counts over the seven backfillable values per match."""
+    """Real and backfilled counts over the seven backfillable values per match."""
 
     def flag(c: str) -> Column:
         return F.sum(F.col(c).cast("long"))

@@ -1,4 +1,4 @@
-"""Model goal forecasts attached to their cleaned matches (J6)."""
+"""Model goal forecasts attached to their cleaned matches."""
 
 from __future__ import annotations
 

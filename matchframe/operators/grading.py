@@ -1,4 +1,4 @@
-"""Per-match grading of goal predictions against results and the market (G1-G8).
+"""Per-match grading of goal predictions against results and the market.
 
 All columns are plain expressions over one row: ``ph``, ``pa``, ``pt`` are the
 predicted home, away and total goals, ``CTMCL`` the market's total-goals line

@@ -175,7 +175,7 @@ def venue_and_rest_features(
 
 
 def head_to_head(matches: DataFrame) -> DataFrame:
-    """W11 + W12: earlier meetings of the two names in either orientation, from today's home side."""
+    """Earlier meetings of the two names in either orientation, from today's home side."""
     lo = F.least("home_team", "away_team")
     hi = F.greatest("home_team", "away_team")
     home_is_lo = F.col("home_team") == F.col("_lo")
@@ -213,7 +213,7 @@ def head_to_head(matches: DataFrame) -> DataFrame:
 
 
 def league_average_goals(matches: DataFrame, *, default: float = 2.5) -> DataFrame:
-    """W15: mean total goals of the league's earlier matches, leaving out the latest one."""
+    """Mean total goals of the league's earlier matches, leaving out the latest one."""
     keyed = matches.select("match_id", "date", "league", "total_goals")
     tot = earlier_totals(
         keyed, ["league"], [Agg("league_prior", "count", F.lit(1)), Agg("_sum", "sum", F.col("total_goals"))]
@@ -225,7 +225,7 @@ def league_average_goals(matches: DataFrame, *, default: float = 2.5) -> DataFra
 
 
 def stadium_record(matches: DataFrame, *, min_matches: int = MIN_VENUE_MATCHES) -> DataFrame:
-    """W13: the home team's win share and mean goals at exactly this stadium, before this match."""
+    """The home team's win share and mean goals at exactly this stadium, before this match."""
     keyed = matches.select("match_id", "date", "home_team", "stadium", "home_goals", "away_goals")
     tot = earlier_totals(
         keyed,

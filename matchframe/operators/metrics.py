@@ -1,4 +1,4 @@
-"""Per-model evaluation of graded predictions (A7-A22, O5-O7).
+"""Per-model evaluation of graded predictions.
 
 Every report is a ``groupBy('model')`` (or model and band) over the graded
 rows: partial aggregation on the map side, so a model holding most of the
@@ -217,7 +217,7 @@ def confidence_summary(g: DataFrame) -> DataFrame:
 
 
 def confidence_bands(g: DataFrame) -> DataFrame:
-    """A19: one grouping-sets aggregate: (model, band) and (model) as band 'overall'."""
+    """One grouping-sets aggregate: (model, band) and (model) as band 'overall'."""
     c = F.col("overall_confidence")
     banded = g.withColumn("band", F.when(c >= 75, "high").when(c >= 50, "medium").when(c < 50, "low"))
     agg = banded.groupingSets([["model", "band"], ["model"]], "model", "band").agg(

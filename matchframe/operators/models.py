@@ -1,4 +1,4 @@
-"""Goal regressors fitted on the chronological training split (M3-M12).
+"""Goal regressors fitted on the chronological training split.
 
 Every linear model here is fully determined by second moments of the
 standardised training matrix, so the cluster does one aggregation of
@@ -90,7 +90,7 @@ def partial_sums(df: DataFrame, columns: list[str], block, size: int) -> np.ndar
 
 
 def fit_scaling(train: DataFrame, features: list[str], weights: dict[str, float] | None = None) -> Scaling:
-    """M3 + M5: weights, then training mean and population deviation (scale 1 when 0)."""
+    """Weights, then training mean and population deviation (scale 1 when 0)."""
     weights = weights or {}
     w = {f: float(weights.get(f, 1.0)) for f in features}
     row = train.agg(
@@ -159,7 +159,7 @@ def _intercept(m: Moments, t: str, w: np.ndarray) -> float:
 
 
 def fit_ridge(m: Moments, alpha: float = 1.0) -> LinearModel:
-    """M6: minimise Σr² + α‖w‖²."""
+    """Minimise Σr² + α‖w‖²."""
     p = len(m.mean_z)
     coef = {t: np.linalg.solve(m.zz + alpha * np.eye(p), m.zy[t]) for t, _ in TARGETS}
     return LinearModel("Ridge", {t: _intercept(m, t, coef[t]) for t, _ in TARGETS}, coef)
@@ -187,7 +187,7 @@ def _coordinate_descent(g: np.ndarray, c: np.ndarray, l1: float, l2: float, tol:
 
 
 def fit_elastic_net(m: Moments, alpha: float = 0.01, l1_ratio: float = 0.5, name: str = "ElasticNet") -> LinearModel:
-    """M7 / M8: minimise Σr²/2n + αρ‖w‖₁ + α(1−ρ)‖w‖²/2."""
+    """Minimise Σr²/2n + αρ‖w‖₁ + α(1−ρ)‖w‖²/2."""
     g = m.zz / m.n
     coef = {
         t: _coordinate_descent(g, m.zy[t] / m.n, alpha * l1_ratio, alpha * (1.0 - l1_ratio)) for t, _ in TARGETS
@@ -200,7 +200,7 @@ def fit_lasso(m: Moments, alpha: float = 0.01) -> LinearModel:
 
 
 def fit_bayesian_ridge(m: Moments, *, max_iter: int = 300, tol: float = 1e-3, eps: float = 1e-6) -> LinearModel:
-    """M10: ridge whose penalty is learned by evidence maximisation (MacKay 1992)."""
+    """Ridge whose penalty is learned by evidence maximisation (MacKay 1992)."""
     n = m.n
     s, vecs = np.linalg.eigh(m.zz)
     s = np.clip(s, 0.0, None)
@@ -234,7 +234,7 @@ def fit_bayesian_ridge(m: Moments, *, max_iter: int = 300, tol: float = 1e-3, ep
 
 def fit_poisson(train: DataFrame, scaling: Scaling, alpha: float = 1.0, *, max_iter: int = 50,
                 tol: float = 1e-10) -> LinearModel:
-    """M9: minimise (1/n)Σ(exp η − yη) + α‖w‖²/2 by damped Newton steps.
+    """Minimise (1/n)Σ(exp η − yη) + α‖w‖²/2 by damped Newton steps.
 
     Each step is one aggregation of objective, gradient and Hessian of both
     targets over the training rows, which are written once so the steps
@@ -323,7 +323,7 @@ def coefficient_frame(spark, model: LinearModel, scaling: Scaling) -> DataFrame:
 
 
 def predictions(df: DataFrame, models: list[LinearModel], scaling: Scaling, keep: list[str]) -> DataFrame:
-    """M12: one row per (model, input row); each side floored at 0 and summed.
+    """One row per (model, input row); each side floored at 0 and summed.
 
     All models are scored in one pass: each input row expands into one struct
     per model through ``inline``.
@@ -350,7 +350,7 @@ class TreeModel:
 def fit_boosted_trees(train: DataFrame, validation: DataFrame, features: list[str], *, trees: int = 100,
                       depth: int = 5, rate: float = 0.1, sampling: float = 0.8, patience: int = 10,
                       seed: int = 42) -> TreeModel:
-    """M11: MLlib gradient-boosted trees on unscaled features with early stopping.
+    """MLlib gradient-boosted trees on unscaled features with early stopping.
 
     The validation error after each tree comes from ``evaluateEachIteration``;
     the first tree count after which ``patience`` further trees bring no

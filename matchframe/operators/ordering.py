@@ -21,7 +21,7 @@ TIE_BUCKET = 1 << 16
 
 
 def chronological_index(df: DataFrame, *, index_col: str = "idx", tie_bucket: int = TIE_BUCKET) -> DataFrame:
-    """O1: ``df`` plus the 0-based position in (date, match_id) order, without gaps.
+    """``df`` plus the 0-based position in (date, match_id) order, without gaps.
 
     Three levels, none of which holds more than a bounded slice in one task:
     rows are numbered inside (kickoff, id-bucket) chunks; chunk sizes are
@@ -50,13 +50,13 @@ def chronological_index(df: DataFrame, *, index_col: str = "idx", tie_bucket: in
 
 
 def first_rows(df: DataFrame, n: int, order_col: str) -> DataFrame:
-    """O2: the ``n`` rows with the smallest ``order_col`` (unique), every column unchanged."""
+    """The ``n`` rows with the smallest ``order_col`` (unique), every column unchanged."""
     boundary = df.select(order_col).orderBy(order_col).limit(n).agg(F.max(order_col))
     return df.where(F.col(order_col) <= boundary.scalar())
 
 
 def skip_first(df: DataFrame, n: int, *, keep_all_when_short: bool = True, order: Sequence[str] = ORD) -> DataFrame:
-    """O4: all but the first ``n`` rows in ``order``.
+    """All but the first ``n`` rows in ``order``.
 
     With ``n`` or fewer rows everything is kept, or nothing when
     ``keep_all_when_short`` is false (the six-model profile).
@@ -71,7 +71,7 @@ def skip_first(df: DataFrame, n: int, *, keep_all_when_short: bool = True, order
 
 
 def time_split(df: DataFrame, *, train: float = 0.6, validation: float = 0.2, pos_col: str = "pos") -> DataFrame:
-    """M2: ``pos`` in (date, match_id) order and split train / validation / test by position.
+    """``pos`` in (date, match_id) order and split train / validation / test by position.
 
     Cut points are ``floor(N * train)`` and ``floor(N * (train + validation))``
     in exact integer arithmetic (fractions with denominator 1000).

@@ -1,4 +1,4 @@
-"""Whole jobs (M13): clean -> history -> features -> split -> fit -> grade -> compare / export.
+"""Whole jobs: clean -> history -> features -> split -> fit -> grade -> compare / export.
 
 Order matters and is kept: filters decide what counts as history and where
 the chronological split falls.  History is computed over every cleaned row;
@@ -208,7 +208,7 @@ MATCH_KEEP = ["match_id", "date", "league", "home_team", "away_team", "home_goal
 
 
 def score(profile: Profile, fitted: Fitted, split: DataFrame) -> DataFrame:
-    """Predictions of every model for every split row, graded (G1-G8)."""
+    """Predictions of every model for every split row, graded."""
     probs = (F.col("odds_ft_home_team_win_prob").alias("prob_home"),
              F.col("odds_ft_away_team_win_prob").alias("prob_away"))
     base = split.select(*MATCH_KEEP, *[F.col(f) for f in profile.features if f not in MATCH_KEEP], *probs)
@@ -262,13 +262,13 @@ def export_columns(profile: Profile) -> list[str]:
 
 
 def export_rows(graded: DataFrame, columns: list[str]) -> DataFrame:
-    """G9: graded rows in the export's fixed column order (``model`` first)."""
+    """Graded rows in the export's fixed column order (``model`` first)."""
     g = graded.withColumn("total_error", F.col("prediction_error"))
     return g.select("model", *[F.col(c) for c in columns])
 
 
 def write_prediction_csv(rows: DataFrame, spark: SparkSession, job: str) -> DataFrame:
-    """S3: one headed CSV per model under a run-stamped folder; floats to three decimals.
+    """One headed CSV per model under a run-stamped folder; floats to three decimals.
 
     Rows are hash-partitioned by model so each model's rows land in one file.
     Returns (model, file) with the folder each model's CSV was written to.

@@ -1,4 +1,4 @@
-"""Landed JSON feed documents -> one row per match record (S2, O3, U1).
+"""Landed JSON feed documents -> one row per match record.
 
 A landed file is one row ``(file_name, league_id, fetched_at, body)``.  The
 body is parsed once into a ``VARIANT``; a body that is not JSON, not an
