@@ -9,14 +9,17 @@ one document stands for its class.
    10^9 pairs.  So they also share one of each sketch's ``size - c + 1`` rarest
    values, and only those are listed.  A passage that very many documents share
    is thereby left out of the lists, without losing a pair.
-2. Documents that meet in a list, directly or through others, form a
-   neighbourhood.  Neighbourhoods are packed into blocks of bounded size; one
-   that is larger is cut, and every two of its parts meet in a block.
-3. *Union sketches.*  Within a block, pairs are compared by the values that the
-   sketch of their union retains, and dropped if too few are common.
-4. *Exact Jaccard.*  The rest is decided on the full sets.  Pairs whose
-   documents are already connected are skipped, so a block returns fewer links
-   than it has documents, whatever the size of a group of copies.
+2. *Union sketches.*  Within a list, pairs are compared by the values that the
+   sketch of their union retains, and dropped if too few are common.  Documents
+   that the other pairs connect form a neighbourhood; a common value alone, such
+   as a phrase that many pages quote, doesn't join any.
+3. *Exact Jaccard.*  Neighbourhoods are packed into blocks of bounded size, where
+   the full sets decide.  One that is larger is cut, and every two of its parts
+   meet in a block.
+
+Lists longer than ``LISTED`` are cut in the same way.  In lists and blocks, pairs
+whose documents are already connected are skipped, so either returns fewer links
+than it has documents, whatever the size of a group of copies.
 """
 
 from __future__ import annotations
@@ -36,6 +39,7 @@ from matchframe.session import cut_lineage
 RETAINED = 32
 MISSED = 1e-9
 BLOCK = 400_000  # shingles in a block, about 3 MB
+LISTED = 8_192  # sketches in a part of a list, about 2 MB
 
 
 @lru_cache
@@ -104,7 +108,7 @@ def _sketches(docs: DataFrame, words: int, retained: int) -> DataFrame:
 
 
 def _neighbourhoods(classes: DataFrame, percent: int, retained: int) -> DataFrame:
-    """Documents that share one of their rarest retained values, with a common ``area``."""
+    """Per document with a likely near-duplicate (``node``) its neighbourhood's smallest (``component``)."""
     threshold = percent / 100
     whole = F.ceil(F.col("n_shingles") * percent / 100).cast("int")
     surely = F.when(F.col("n_shingles") < int(threshold * retained), whole).otherwise(
@@ -130,9 +134,79 @@ def _neighbourhoods(classes: DataFrame, percent: int, retained: int) -> DataFram
     )
     listed = own.select("doc_id", F.explode("shared.value").alias("value"))
     listed = cut_lineage(listed, "lists")
-    heads = listed.groupBy("value").agg(F.min("doc_id").alias("head"))
-    pairs = listed.join(heads, "value").select(F.col("doc_id").alias("a"), F.col("head").alias("b"))
-    return connected_components(pairs)
+    # a list with the same documents as another one has nothing to add
+    lists = (
+        listed.groupBy("value")
+        .agg(F.count("*").alias("docs"), F.min("doc_id").alias("head"), F.bit_xor(F.xxhash64("doc_id")).alias("all"))
+        .where("docs > 1")
+        .groupBy("docs", "head", "all")
+        .agg(F.min("value").alias("value"))
+        .select("value", "docs", F.ceil(F.col("docs") / LISTED).cast("int").alias("parts"))
+    )
+    lists = cut_lineage(lists, "lists")
+    blocks = ceil((lists.agg(F.sum(F.col("docs") * F.col("parts"))).first()[0] or 1) / LISTED)
+    members = (
+        _in_parts(listed.join(lists, "value"), "value")
+        .withColumn("block", F.pmod(F.xxhash64("value", "low", "high"), F.lit(blocks)).cast("int"))
+        .select("doc_id", "block", F.xxhash64("value", "low", "high").alias("list"))
+        .join(classes.select("doc_id", "n_shingles", "sketch"), "doc_id")
+    )
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("list").combine_chunks()
+        ids, sizes, lists = (table.column(c).to_numpy() for c in ("doc_id", "n_shingles", "list"))
+        sketches = table.column("sketch").combine_chunks()
+        edges = [0, *(np.flatnonzero(np.diff(lists)) + 1), len(lists)]
+        links = [np.zeros((0, 2), np.int64)]
+        for a, b in zip(edges, edges[1:]):
+            values = sketches.slice(a, b - a).flatten().to_numpy().view(np.uint64)
+            links.append(ids[a:b][link_sketches(sizes[a:b], values, percent, retained)])
+        links = np.concatenate(links)
+        return pa.table({"a": links[:, 0], "b": links[:, 1]})
+
+    return connected_components(members.groupBy("block").applyInArrow(compare, "a long, b long"))
+
+
+def _in_parts(rows: DataFrame, *key: str) -> DataFrame:
+    """``rows`` of a group ``key`` dealt to its ``parts``, once for each pair ``low``, ``high`` with their own part."""
+    own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
+    return (
+        rows.withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .select("doc_id", *key, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    )
+
+
+def link_sketches(sizes: np.ndarray, values: np.ndarray, percent: int, retained: int) -> np.ndarray:
+    """Links (n x 2) that connect what the pairs with agreeing union sketches connect.
+
+    ``sizes`` are those of the full sets, ``values`` their sketches one after another.
+    Each document is compared with those that none before it has reached.
+    """
+    kept = np.minimum(sizes, retained)
+    distinct, codes = np.unique(values, return_inverse=True)
+    none = len(distinct)
+    sketch = np.full((len(sizes), retained), none)
+    sketch[np.arange(retained) < kept[:, None]] = codes
+    last = np.where(sizes > retained, sketch[:, -1], none - 1)
+    needed = np.array([0] + [least_common(u, percent / 100) for u in range(1, 2 * retained + 1)])
+    left, reached, mark, links = np.arange(len(sizes)), [], np.zeros(none + 1, bool), []
+    while len(left):
+        if not reached:
+            reached, left = [left[0]], left[1:]
+        i = reached.pop()
+        own = sketch[i, : kept[i]]
+        mark[own] = True
+        common = mark[sketch[left]].sum(1)
+        mark[own] = False
+        end = np.minimum(last[left], last[i])[:, None]
+        union = (sketch[left] <= end).sum(1) + (own <= end).sum(1) - common
+        alike = 100 * np.minimum(sizes[left], sizes[i]) >= percent * np.maximum(sizes[left], sizes[i])
+        alike &= common >= needed[union]
+        links += [(i, j) for j in left[alike]]
+        reached += list(left[alike])
+        left = left[~alike]
+    return np.array(links, np.int64).reshape(-1, 2)
 
 
 def _links(docs: DataFrame, classes: DataFrame, words: int, percent: int, retained: int) -> DataFrame:
@@ -142,17 +216,9 @@ def _links(docs: DataFrame, classes: DataFrame, words: int, percent: int, retain
     parts = areas.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("parts"))
     total = areas.agg(F.sum("n_shingles")).first()[0] or 0
     blocks = ceil(total / BLOCK) or 1
-    own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     placed = (
-        areas.join(parts, "component")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select(
-            "doc_id",
-            F.pmod(F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")), F.lit(blocks))
-            .cast("int")
-            .alias("block"),
-        )
+        _in_parts(areas.join(parts, "component"), "component")
+        .select("doc_id", F.pmod(F.xxhash64("component", "low", "high"), F.lit(blocks)).cast("int").alias("block"))
         .groupBy("doc_id")
         .agg(F.collect_set("block").alias("blocks"))
     )
