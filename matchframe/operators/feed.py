@@ -22,6 +22,7 @@ from matchframe.operators.canonical import typed_boundary
 from matchframe.functions.scalar import clip
 
 COMPLETED = ["complete", "finished", "ft"]
+UPCOMING = "incomplete"
 
 # Default league profile for ids with no profile row or a NULL value.
 DEFAULT_PROFILE = {
@@ -142,9 +143,26 @@ def _trimmed_name(key: str) -> Column:
     return F.when(~present(key), F.lit("")).otherwise(strip_outer_space(F.col(f"s_{key}")))
 
 
-def canonical_records(records: DataFrame, profiles: DataFrame) -> DataFrame:
+def _record_id() -> Column:
+    return F.coalesce(F.expr("try_cast(s_id AS bigint)"), F.col("d_id").cast("long"))
+
+
+def _latest(facets: DataFrame) -> DataFrame:
+    """Of the records with the same numeric id, the one fetched last."""
+    fetched = F.struct("fetched_at", "file_name", "pos")
+    return (
+        facets.where(numeric("id").isNotNull())
+        .groupBy(_record_id().alias("_id"))
+        .agg(F.max_by(F.struct(*facets.columns), fetched).alias("latest"))
+        .select("latest.*")
+    )
+
+
+def canonical_records(records: DataFrame, profiles: DataFrame, upcoming: bool = False) -> DataFrame:
     """Completed object records mapped to canonical columns, raw values not yet filled.
 
+    With ``upcoming`` it is the matches still to be played instead, one row for
+    each id, as the latest fetch has them.
     ``records`` carries ``rec`` as a VARIANT (see :func:`explode_documents`).
     The league comes from the file's league id, not from the record.
     """
@@ -152,7 +170,10 @@ def canonical_records(records: DataFrame, profiles: DataFrame) -> DataFrame:
     status = F.lower(F.col("s_status"))
     goals_ok = numeric("homeGoalCount").isNotNull() & numeric("awayGoalCount").isNotNull()
     nulled = is_json_null("home_name") | is_json_null("away_name") | is_json_null("game_week")
-    kept = f.where(F.coalesce(status.isin(COMPLETED), F.lit(False)) & goals_ok & ~nulled)
+    if upcoming:
+        kept = _latest(f).where((status == UPCOMING) & ~nulled)
+    else:
+        kept = f.where(F.coalesce(status.isin(COMPLETED), F.lit(False)) & goals_ok & ~nulled)
 
     names = profiles.select("league_id", "league_name")
     with_league = kept.join(names, "league_id", "left")
@@ -161,7 +182,7 @@ def canonical_records(records: DataFrame, profiles: DataFrame) -> DataFrame:
         "fetched_at",
         "pos",
         "league_id",
-        F.coalesce(F.expr("try_cast(s_id AS bigint)"), F.col("d_id").cast("long")).alias("record_id"),
+        _record_id().alias("record_id"),
         F.coalesce("league_name", F.lit("Unknown")).alias("league"),
         F.date_trunc("minute", epoch_to_timestamp(numeric("date_unix"))).alias("date"),
         _trimmed_name("home_name").alias("home_team"),

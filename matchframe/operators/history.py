@@ -17,6 +17,9 @@ Families (each with ``home_`` and ``away_`` outputs where it applies):
   seen from today's home team.
 * league: mean total goals of the league's earlier matches except the latest.
 * stadium: the home team's record at exactly this stadium text.
+
+A match without goals, such as a fixture still to be played, gets a history but is
+part of none.
 """
 
 from __future__ import annotations
@@ -83,7 +86,7 @@ def _venue_features(long: DataFrame, *, min_matches: int, recent: int, with_rece
     won = F.col("gf") > F.col("ga")
     points = F.when(won, 3).when(F.col("gf") == F.col("ga"), 1).otherwise(0)
     sums = [("xg", F.col("xg")), ("gf", F.col("gf")), ("ga", F.col("ga"))] + [(s, F.col(s)) for s in stems]
-    aggs = [Agg("n_venue", "count", F.lit(1))]
+    aggs = [Agg("n_venue", "count", F.col("gf"))]
     aggs += [Agg(f"sum_{n}", "sum", e) for n, e in sums]
     venue = earlier_totals(long, ["side", "team"], aggs)
 
@@ -96,12 +99,13 @@ def _venue_features(long: DataFrame, *, min_matches: int, recent: int, with_rece
     recent_aggs += [RecentAgg(f"k_{n}", "sum", e) for n, e in recent_cols]
     recent_aggs += [RecentAgg("k_streak", "run", won)]
     if with_recent:
-        venue = last_k_totals(venue, ["side", "team"], "n_venue", recent, recent_aggs)
+        venue = last_k_totals(venue, ["side", "team"], "n_venue", recent, recent_aggs, F.col("gf").isNotNull())
     if with_rest:
         anyv = earlier_totals(
             venue,
             ["team"],
-            [Agg("n_any", "count", F.lit(1)), Agg("last_seen", "max", F.unix_seconds(F.col("date")))],
+            [Agg("n_any", "count", F.col("gf")),
+             Agg("last_seen", "max", F.when(F.col("gf").isNotNull(), F.unix_seconds(F.col("date"))))],
         )
     else:
         anyv = venue.select("*", F.lit(None).cast("long").alias("n_any"), F.lit(None).cast("long").alias("last_seen"))
@@ -186,7 +190,7 @@ def head_to_head(matches: DataFrame) -> DataFrame:
         keyed,
         ["_lo", "_hi"],
         [
-            Agg("n", "count", F.lit(1)),
+            Agg("n", "count", F.col("home_goals")),
             Agg("lo_wins", "sum", (lo_goals > hi_goals).cast("long")),
             Agg("hi_wins", "sum", (hi_goals > lo_goals).cast("long")),
             Agg("draws", "sum", (lo_goals == hi_goals).cast("long")),
@@ -231,7 +235,7 @@ def stadium_record(matches: DataFrame, *, min_matches: int = MIN_VENUE_MATCHES)
         keyed,
         ["home_team", "stadium"],
         [
-            Agg("n", "count", F.lit(1)),
+            Agg("n", "count", F.col("home_goals")),
             Agg("wins", "sum", (F.col("home_goals") > F.col("away_goals")).cast("long")),
             Agg("goals", "sum", F.col("home_goals")),
         ],

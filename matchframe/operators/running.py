@@ -135,17 +135,19 @@ def last_k_totals(
     rank_col: str,
     k: int,
     aggs: Sequence[RecentAgg],
+    counted: Column | None = None,
 ) -> DataFrame:
     """``df`` plus aggregates over the last ``k`` earlier rows of each key.
 
     ``rank_col`` must be the 0-based position of the row within its key (the
-    number of earlier rows with the same key).
+    number of earlier rows with the same key).  With ``counted`` only rows for
+    which it holds are history, and positions count those alone.
     """
     base_cols = df.columns
     vals = [
         (a.expr if a.expr is not None else F.lit(1)).alias(f"_c{i}") for i, a in enumerate(aggs)
     ]
-    contrib = df.select(
+    contrib = (df if counted is None else df.where(counted)).select(
         *[F.col(kc) for kc in keys],
         F.col(rank_col).alias("_src"),
         F.explode(F.sequence(F.lit(1), F.lit(k))).alias("_dist"),

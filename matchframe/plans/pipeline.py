@@ -73,23 +73,24 @@ def history_features(matches: DataFrame, family: str, *, stadium_min_matches: in
 # ---------------------------------------------------------------- cleaned inputs per profile
 
 
-def ingest_feed(files: DataFrame, profiles: DataFrame) -> DataFrame:
+def ingest_feed(files: DataFrame, profiles: DataFrame, upcoming: bool = False) -> DataFrame:
     """Landed feed files -> canonical layout A matches with backfills and flags (before cleaning).
 
     Row-local (no aggregation over the files), so it runs unchanged on a
     stream of landed files.  ``match_id`` hashes (file, position): the same
-    landed record always gets the same id.
+    landed record always gets the same id.  With ``upcoming`` it gives the matches
+    still to be played, which needs all files at once.
     """
-    records = FD.canonical_records(explode_documents(files, limit=None), profiles)
+    records = FD.canonical_records(explode_documents(files, limit=None), profiles, upcoming)
     filled = FD.backfill(records, FD.league_profiles(profiles, profiles.select("league_id")))
     with_id = filled.withColumn("match_id", F.xxhash64("file_name", "pos"))
     return C.with_market_columns(with_id, "a")
 
 
-def feed_matches(spark: SparkSession, folder: str) -> DataFrame:
+def feed_matches(spark: SparkSession, folder: str, upcoming: bool = False) -> DataFrame:
     files = read_table(spark, folder, "feed_files")
     profiles = read_table(spark, folder, "league_profiles", spread=False)
-    return ingest_feed(files, profiles)
+    return ingest_feed(files, profiles, upcoming)
 
 
 def write_ledger(judged: DataFrame, job: str) -> str:
