@@ -9,6 +9,7 @@ least one common hash in both fingerprints, whatever surrounds it.
 from __future__ import annotations
 
 import hashlib
+from base64 import b64decode, b64encode
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,8 +19,8 @@ from pyspark.sql import DataFrame, functions as F
 
 from matchframe.llm.text import mix
 
-GRAM = 16
-WINDOW = 85
+GRAM = 8
+WINDOW = 16
 
 
 def select(text: str, gram: int = GRAM, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
@@ -71,10 +72,24 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def as_text(hashes: np.ndarray, places: np.ndarray) -> str:
-    """``hash`` in 16 and ``position`` in 8 hexadecimal digits, per selected gram, comma-joined."""
-    rows = np.empty(len(hashes), [("hash", ">u8"), ("place", ">u4")])
-    rows["hash"], rows["place"] = hashes, places
-    return rows.tobytes().hex(",", -12) if len(rows) else ""
+    """All hashes in base64, a comma, and all steps from one position to the next in base64.
+
+    Numbers are big-endian: a hash takes 8 bytes, a step as few as the largest one
+    needs.  ``from_text`` reads them back.
+    """
+    if not len(hashes):
+        return ""
+    steps = np.diff(places, prepend=0)
+    steps = steps.astype(np.min_scalar_type(int(steps.max())).newbyteorder(">"))
+    return f"{b64encode(hashes.astype('>u8')).decode()},{b64encode(steps).decode()}"
+
+
+def from_text(fingerprint: str) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes and positions that ``as_text`` wrote."""
+    hashes, _, steps = map(b64decode, fingerprint.partition(","))
+    hashes = np.frombuffer(hashes, ">u8").astype(np.uint64)
+    width = len(steps) // max(len(hashes), 1) or 1
+    return hashes, np.cumsum(np.frombuffer(steps, f">u{width}"), dtype=np.int64)
 
 
 def edited(text: str, following: str) -> str:
