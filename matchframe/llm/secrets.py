@@ -1,7 +1,8 @@
 """Secrets in texts: all rules in one pass over the bytes.
 
 The rules are compiled into one deterministic automaton, which marks the lines
-that hold a match.  Exact places are then read off those lines alone.
+that hold a match.  Exact places are then read off those lines alone; only a private
+key goes on below its line.
 """
 
 from __future__ import annotations
@@ -44,9 +45,25 @@ RULES = (
     Rule("repository", "gh[pousr]_", "[A-Za-z0-9]", 20),
     Rule("chat", "xox[abprs]-", "[A-Za-z0-9-]", 20),
     Rule("signed", "eyJ[A-Za-z0-9_-]+[.]eyJ", "[A-Za-z0-9_.-]", 20),
-    Rule("private", "-----BEGIN [A-Z ]*PRIVATE KEY", "-", 5),
+    Rule("private", "-----BEGIN [A-Z ]*PRIVATE KEY( BLOCK)?", "-", 5),
 )
 
+KEY_END = re.compile("-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-*")
+#: A key without an end: its headers, then long runs of base64 and shorter ones that fill a line.
+#: Line breaks may be written as ``\n``, and lines be indented or quoted.
+KEY_BODY = re.compile(
+    r"""(?:(?:\s|\\[nr])*+(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset):[^\n\\]*+)*+"""
+    r"""(?:(?:\s|\\[nr]|["'>,])*+[A-Za-z0-9+/=]{24,}+"""
+    r"""|["',\x20\t]*+(?:\r?\n|(?:\\r)?\\n)["'>\x20\t]*+[A-Za-z0-9+/=]++(?=["']|[,\x20\t]*+(?:[\r\n\\]|\Z)))*+"""
+)
+
+
+def key_end(text: str, start: int) -> int:
+    """Where the private key ends whose first line ends at ``start``."""
+    following = text.find("-----BEGIN ", start)
+    end = KEY_END.search(text, start, following if following >= 0 else len(text))
+    return (end or KEY_BODY.match(text, start)).end()
+
 
 def scan_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``docs`` (``text`` and any other columns) with the secrets found in each text.
@@ -66,6 +83,7 @@ def scan_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         hits = automaton.accepted(data)
         breaks = np.flatnonzero(data == NEWLINE)
         found: dict[int, list] = {}
+        whole = (-1, "")
         for line in np.unique(np.searchsorted(breaks, hits)):
             begin = breaks[line - 1] + 1 if line else 0
             row = int(np.searchsorted(offsets, begin, "right")) - 1
@@ -75,7 +93,12 @@ def scan_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
             for k, pattern in enumerate(exact):
                 for m in pattern.finditer(text):
                     if m.end() - m.start(m.lastindex) >= rules[k].least:
-                        found.setdefault(row, []).append((skipped + m.start(), k, skipped + m.end()))
+                        end = skipped + m.end()
+                        if rules[k].kind == "private":
+                            if whole[0] != row:
+                                whole = row, data[offsets[row] : offsets[row + 1] - 1].tobytes().decode()
+                            end = key_end(whole[1], end)
+                        found.setdefault(row, []).append((skipped + m.start(), k, end))
         return found
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
