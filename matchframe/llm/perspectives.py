@@ -8,9 +8,10 @@ Everything is Spark SQL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
-TURNS = 64  # turn numbers in one part of a dialogue
+TURNS = 64  # messages in one part of a dialogue
+SLICE_BITS = 10  # of a turn number, for messages that are numbered together
 SYSTEM = "system"
 UNKNOWN = "unknown"
 
@@ -42,6 +43,21 @@ def _render(speaker: Column, messages: Column) -> Column:
     return F.aggregate(messages, start, add, done)
 
 
+def _in_parts(messages: DataFrame, turns: int) -> DataFrame:
+    """Adds ``part``: the message's position in its conversation ``of``, divided by ``turns``; null without a turn.
+
+    Messages are numbered within slices of turn numbers, and the slices' sizes summed
+    up, so that no task sorts the texts of a whole long conversation.
+    """
+    messages = messages.withColumn("slice", F.shiftright(F.col("turn").cast("long"), SLICE_BITS))
+    sizes = messages.where("turn IS NOT NULL").groupBy("of", "slice").agg(F.count("*").alias("size"))
+    earlier = Window.partitionBy("of").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select("of", "slice", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
+    place = F.row_number().over(Window.partitionBy("of", "slice").orderBy("turn", "role", "text")) - 1
+    placed = messages.withColumn("place", place).join(sizes, ["of", "slice"], "left")
+    return placed.withColumn("part", F.floor((F.col("before") + F.col("place")) / turns)).drop("slice", "place", "before")
+
+
 def rotate(conversations: DataFrame, turns: int = TURNS) -> DataFrame:
     """Dialogues from ``conversations`` (``conv_id``, ``turn``, ``role``, ``text``).
 
@@ -51,13 +67,14 @@ def rotate(conversations: DataFrame, turns: int = TURNS) -> DataFrame:
     ``n_messages`` and ``n_learned``.
 
     Everyone who speaks takes part, except ``system``, whose messages stay as they
-    are.  A conversation of more than ``turns`` turns is rendered in numbered parts,
-    so that no task holds a very long one.  Where nobody but the system speaks,
-    ``speaker`` is null and nothing is learned.
+    are.  A conversation of more than ``turns`` messages is rendered in numbered parts,
+    so that no task holds a very long one.  Each part starts with the system messages
+    of the parts before it, which ``n_messages`` counts too.  Where nobody but the
+    system speaks, ``speaker`` is null and nothing is learned.
 
     Messages repeated with the same turn, role and text are rendered once.  Equal
     turns are ordered by role and text, null turns come first in a part of their
-    own.  A null role is ``unknown``, a null text empty.  A message without
+    own, which starts with all system messages that have a turn.  A null role is ``unknown``, a null text empty.  A message without
     ``conv_id`` is a dialogue of its own.  Marks inside texts are broken up, so that
     a text can't end its own message.  Other columns are ignored.
     """
@@ -68,19 +85,25 @@ def rotate(conversations: DataFrame, turns: int = TURNS) -> DataFrame:
         F.replace(F.coalesce("text", F.lit("")), F.lit("<|"), F.lit("< |")).alias("text"),
     ).distinct()
     alone = F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "role", "text"))
-    messages = messages.withColumns({"alone": alone, "part": F.floor(F.col("turn") / turns)})
-    key = ["conv_id", "alone"]
-    speakers = messages.groupBy(*key).agg(
-        F.array_sort(F.collect_set(F.when(F.col("role") != SYSTEM, F.col("role")))).alias("speakers")
+    messages = messages.select(F.struct("conv_id", alone.alias("alone")).alias("of"), "turn", "role", "text")
+    messages = _in_parts(messages, turns)
+    message = F.struct("turn", "role", "text")
+    by_system = F.col("role") == SYSTEM
+    heads = messages.groupBy("of").agg(
+        F.array_sort(F.collect_set(F.when(~by_system, F.col("role")))).alias("speakers"),
+        F.sort_array(F.collect_list(F.when(by_system, F.struct("part", message.alias("message"))))).alias("system"),
     )
-    speakers = speakers.select(F.struct(*key).alias("of"), "speakers")
-    parts = messages.groupBy(*key, "part").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("messages"))
+    parts = messages.groupBy("of", "part").agg(F.sort_array(F.collect_list(message)).alias("messages"))
+    # null parts come first
+    earlier = lambda s: F.coalesce(s["part"] < F.col("part"), s["part"].isNull() != F.col("part").isNull())
+    repeated = F.transform(F.filter("system", earlier), lambda s: s["message"])
     return (
-        parts.join(speakers, F.struct(*key).eqNullSafe(F.col("of")))
+        parts.join(heads, "of")
+        .withColumn("messages", F.concat(repeated, "messages"))
         .withColumn("speaker", F.explode_outer("speakers"))
         .withColumn("rendered", _render(F.coalesce("speaker", F.lit("")), F.col("messages")))
         .select(
-            "conv_id",
+            "of.conv_id",
             "part",
             "speaker",
             "rendered.*",

@@ -145,6 +145,20 @@ def test_perspectives(spark, tables):
                 assert re.search(r"<\|im_start\|>assistant\n$", r.dialogue[: s.start]) and r.dialogue[: s.end].endswith("<|im_end|>")
 
 
+def test_long_dialogues_keep_their_instructions(spark):
+    # made-up chat whose turns are times, far apart
+    said = [("system", "Be kind."), *((("ann", "bob")[i % 2], f"m{i}") for i in range(1, 150))]
+    said[100] = ("system", "Be brief.")
+    rows = [(1, 1_700_000_000 + 977 * i, *m) for i, m in enumerate(said)] + [(2, None, "ann", "when?"), (2, 5, "system", "Be kind.")]
+    found = perspectives.rotate(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    parts = [said[:64], said[:1] + said[64:128], [said[0], said[100]] + said[128:]]
+    expected = {(1, p, who): naive_dialogue(m, who)[0] for p, m in enumerate(parts) for who in ("ann", "bob")}
+    expected[2, None, "ann"] = naive_dialogue([("system", "Be kind."), ("ann", "when?")], "ann")[0]
+    expected[2, 0, "ann"] = naive_dialogue([("system", "Be kind.")], "ann")[0]
+    assert {(r.conv_id, r.part, r.speaker): r.dialogue for r in found} == expected
+    assert len(found) == len(expected)
+
+
 def test_pipeline(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     columns, out = docs.columns, docs
