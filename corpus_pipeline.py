@@ -7,10 +7,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from matchframe.llm import mixing, near_duplicates, piece_transducer, quality_rules, secrets
 from matchframe.llm.jobs import MODEL
+from matchframe.llm.text import WORD
 from matchframe.session import cut_lineage
 
 
@@ -20,9 +21,15 @@ def usual_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each group of near-duplicates."""
-    dropped = near_duplicates.near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one row of each group of near-duplicates, and of rows with equal ids and wordless texts."""
+    # ids may repeat, so rows are told apart by a number, which is written to stay the same
+    rows = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    found = near_duplicates.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    wordless = rows.where(~F.coalesce(F.col("text").rlike(WORD), F.lit(False)))
+    first = wordless.groupBy("doc_id", "text").agg(F.min("_row").alias("_row")).select("_row")
+    repeated = wordless.select("_row").join(first, "_row", "left_anti")
+    dropped = found.where("NOT kept").select(F.col("doc_id").alias("_row")).unionByName(repeated)
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
