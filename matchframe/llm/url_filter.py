@@ -36,7 +36,7 @@ HOST_RULES = (
 )
 
 #: Globs over host and path that block what no host rule decides.
-#: A ``*`` before the first slash stays within the host.
+#: A ``*`` before the first slash stays within the host.  An empty path counts as ``/``.
 BLOCK_GLOBS = ("*pills*/*", "*casino*/*", "*-bets.*/*", "ads.*/*", "ads-*/*", "*.ads.*/*", "*/wp-login*", "*/*.exe")
 
 URL = re.compile(r".*?://([^/?#]*)([^?#]*)", re.S)
@@ -112,6 +112,8 @@ def judge_urls(
         for batch in batches:
             parts = [canonical(u) for u in batch.column("url").to_pylist()]
             fits = masks.match([host + path for host, path in parts])
+            bare = [i for i, (host, path) in enumerate(parts) if host and not path]
+            fits[bare, len(globs) :] = masks.match([parts[i][0] + "/" for i in bare])[:, len(globs) :]
             own = fits[:, : len(globs)].reshape(len(parts), len(ranked), 2).any(2)
             chosen = np.where(own.any(1), own.argmax(1), -1)
             blocked = fits[:, len(globs) :].any(1)

@@ -105,6 +105,14 @@ def test_damaged_archives_are_refused(spark):
     assert zstandard.get_frame_parameters(data[8 + int.from_bytes(data[4:8], "little") :]).has_checksum is False
 
 
+def test_globs_fit_hosts_without_a_path(spark):
+    urls = ["http://casino.net", "http://casino.net/", "http://ads.shop.org?x=1", "http://good.org", "http://shop.com", "no url", None]
+    rows = spark.createDataFrame([*enumerate(urls)], "page_id long, url string")
+    found = {r.page_id: (r.path, r.verdict) for r in url_filter.judge_urls(rows).collect()}
+    verdicts = ["block", "block", "block", "allow", "allow", "allow", "allow"]
+    assert found == {i: ("/" if i == 1 else "", v) for i, v in enumerate(verdicts)}
+
+
 CHAT = [
     (1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob", "Hello"), (1, 3, "ann", None), (1, 2, "bob", "Hello"),
     (2, 0, "system", "alone"), (None, 1, "eve", "lost"), (None, 1, "eve", "found"), (3, None, None, "?"),
