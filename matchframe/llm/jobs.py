@@ -15,6 +15,7 @@ from matchframe.llm import (
     near_duplicates as near,
     perspectives,
     piece_transducer,
+    prefix_bpe,
     quality_rules,
     secrets,
     url_filter,
@@ -23,6 +24,7 @@ from matchframe.llm import (
 )
 
 MODEL = "piece_bpe_32k.model"  # in the folder that TOKENIZER_DIR names
+WORD_MODEL = "word_bpe_49k.json"  # beside it
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -102,3 +104,15 @@ def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents whose three-word shingles agree to 85 percent."""
     return near.near_duplicates(_table(spark, folder, "documents"), words=3, percent=85)
+
+
+def word_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's byte-pair ids and of the text that they decode to."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], WORD_MODEL)
+    encoded = prefix_bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), path)
+    return prefix_bpe.decode(encoded, path).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
