@@ -6,9 +6,13 @@ Words are runs of characters other than ``\\x20`` and ``\\x09``-``\\x0D``.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 WORD = r"[^\x20\x09-\x0D]+"
 NEWLINE = 10
@@ -91,3 +95,57 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> list[np.n
         else:
             out.append(chains[b - a - 1][a : a + 1] ^ np.uint64(b - a) if b > a else words[:0])
     return out
+
+
+def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[tuple, pa.Table]]:
+    """The rows of each run of equal ``keys``, which may span several batches."""
+    key, parts = None, []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        changes = np.zeros(batch.num_rows - 1, bool)
+        for name in keys:
+            codes = batch.column(name).dictionary_encode().indices.fill_null(-1).to_numpy(zero_copy_only=False)
+            changes |= codes[1:] != codes[:-1]
+        bounds = [0, *(np.flatnonzero(changes) + 1).tolist(), batch.num_rows]
+        for start, end in zip(bounds, bounds[1:]):
+            now = tuple(batch.column(name)[start].as_py() for name in keys)
+            if parts and now != key:
+                yield key, pa.Table.from_batches(parts)
+                parts = []
+            key = now
+            parts.append(batch.slice(start, end - start))
+    if parts:
+        yield key, pa.Table.from_batches(parts)
+
+
+def joined_digests(rows: DataFrame, keys: list[str], order: list[str], column: str, between: str) -> DataFrame:
+    """Per ``keys`` the SHA-256 of all texts in ``column``, joined by ``between`` in the given order.
+
+    Texts are hashed as they come, so a group may be larger than a task's memory.
+    Returns ``keys`` and ``sha256``.  Keys and texts must not be null.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key = state = None
+        for batch in batches:
+            done = []
+            for *now, text in zip(*(batch.column(c).to_pylist() for c in [*keys, column])):
+                if now == key:
+                    state.update(between.encode())
+                else:
+                    if key:
+                        done.append((*key, state.hexdigest()))
+                    key, state = now, sha256()
+                state.update(text.encode())
+            yield batch_of(done)
+        if key:
+            yield batch_of([(*key, state.hexdigest())])
+
+    def batch_of(done: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*done) if done else [[]] * (len(keys) + 1)
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], [*keys, "sha256"])
+
+    types = [*(to_arrow_type(rows.schema[k].dataType) for k in keys), pa.string()]
+    schema = StructType([*(rows.schema[k] for k in keys)]).add("sha256", "string")
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).select(*keys, column).mapInArrow(run, schema)
