@@ -128,16 +128,12 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, seed: int = 0, most:
 
 
 def render(mixed: DataFrame) -> DataFrame:
-    """The mix as documents: a row per copy, and the taken beginning of a cut one."""
-    pieces = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
+    """The mix as documents, a row per copy.
+
+    Texts stay whole: where a source's limit falls inside a document, the document is
+    taken once more if that comes nearer to the limit than leaving it out.
+    """
     part = F.col("taken") - F.col("epochs") * F.col("size")
-    start = F.array_join(F.slice(pieces, F.lit(1), part.cast("int")), "")
-    whole = F.col("epochs") + F.when((part > 0) & (part == F.col("size")), 1).otherwise(0)
-    copies = F.concat(
-        F.array_repeat("text", whole.cast("int")),
-        F.when((part > 0) & (part < F.col("size")), F.array(start)).otherwise(F.array().cast("array<string>")),
-    )
-    out = mixed.withColumn("text", F.explode(copies))
-    if "n_chars" in out.columns:
-        out = out.withColumn("n_chars", F.char_length("text").cast(out.schema["n_chars"].dataType))
+    copies = F.col("epochs") + F.when((part > 0) & (2 * part >= F.col("size")), 1).otherwise(0)
+    out = mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).drop("_copy")
     return out.drop("size", "source_size", "target", "epochs", "taken")

@@ -48,8 +48,8 @@ RULES = (
     Rule("private", "-----BEGIN [A-Z ]*PRIVATE KEY( BLOCK)?", "-", 5),
 )
 
-KEY_END = re.compile("-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-*")
-#: A key without an end: its headers, then long runs of base64 and shorter ones that fill a line.
+KEY_END = re.compile(r"""(?:\s|\\[nr]|["'>,+])*+-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-*""")
+#: A key's headers, then long runs of base64 and shorter ones that fill a line.
 #: Line breaks may be written as ``\n``, and lines be indented or quoted.
 KEY_BODY = re.compile(
     r"""(?:(?:\s|\\[nr])*+(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset):[^\n\\]*+)*+"""
@@ -59,10 +59,10 @@ KEY_BODY = re.compile(
 
 
 def key_end(text: str, start: int) -> int:
-    """Where the private key ends whose first line ends at ``start``."""
-    following = text.find("-----BEGIN ", start)
-    end = KEY_END.search(text, start, following if following >= 0 else len(text))
-    return (end or KEY_BODY.match(text, start)).end()
+    """Where the private key ends whose first line ends at ``start``; without a key below it, that line is all."""
+    body = KEY_BODY.match(text, start).end()
+    end = KEY_END.match(text, body)
+    return end.end() if end else body
 
 
 def scan_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:

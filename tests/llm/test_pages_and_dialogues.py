@@ -12,10 +12,11 @@ from fnmatch import fnmatchcase
 
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from matchframe.llm import jobs, perspectives, url_filter, warc
-from matchframe.session import run_dir
+from matchframe.session import cut_lineage, run_dir
 
 
 @pytest.fixture(scope="module")
@@ -169,10 +170,14 @@ def test_long_dialogues_keep_their_instructions(spark):
 
 def test_pipeline(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
-    columns, out = docs.columns, docs
+    # columns with names that the stages use themselves
+    names = ["secrets", "size", "source_size", "target", "epochs", "taken", "n_words", "kept", "n_lines", "component_id"]
+    clashing = docs.withColumns({n: F.concat(F.lit(n), F.col("doc_id").cast("string")) for n in names})
+    columns, out = docs.columns, clashing
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        out = stage(spark, out, odd)
-        assert out.columns == columns, name
+        out = cut_lineage(stage(spark, out, odd), "stage")
+        assert out.columns == clashing.columns, name
+    assert out.count() == out.where(" AND ".join(f"{n} = concat('{n}', doc_id)" for n in names)).count() > 0
     final = corpus_pipeline.run(spark, odd)
     assert final.columns == [*columns, "ids", "n_tokens", "round_trip"]
     assert 0 < final.select("doc_id").distinct().count() < docs.count()
