@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from matchframe.llm import mixing, near_duplicates, piece_transducer, quality_rules, secrets
 from matchframe.llm.jobs import MODEL
@@ -15,9 +15,30 @@ from matchframe.llm.text import WORD
 from matchframe.session import cut_lineage
 
 
+OTHERS = "columns beside"  # what the operators don't read; so their own columns may have any name
+
+
+def set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """The ``used`` columns, and all others in one."""
+    return docs.select(*used, F.struct(F.lit(0).alias("no column"), *(f"`{c}`" for c in docs.columns if c not in used)).alias(OTHERS))
+
+
+def put_back(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """``rows`` with the columns of ``docs`` again, and with the number of characters that their texts have now."""
+
+    def column(name: str) -> Column:
+        if name == "n_chars":
+            return F.char_length("text").cast(docs.schema[name].dataType).alias(name)
+        return F.col(f"`{name}`") if name in used else F.col(OTHERS)[name].alias(name)
+
+    used = {name for name in rows.columns if name not in rows.schema[OTHERS].dataType.names}
+    return rows.select(*map(column, docs.columns))
+
+
 def usual_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that the quality rules reject."""
-    return quality_rules.apply_quality_rules(docs).where("kept").select(docs.columns)
+    rows = set_aside(docs, "text", "lang", "source")
+    return put_back(quality_rules.apply_quality_rules(rows).where("kept"), docs)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,12 +55,12 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replaces secrets in the texts."""
-    return secrets.redact(secrets.scan_secrets(docs)).select(docs.columns)
+    return put_back(secrets.redact(secrets.scan_secrets(set_aside(docs, "text"))), docs)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Takes each source up to its share of words, in copies where it is small."""
-    return mixing.render(mixing.mix(docs)).select(docs.columns)
+    return put_back(mixing.render(mixing.mix(set_aside(docs, "doc_id", "text", "source"))), docs)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
