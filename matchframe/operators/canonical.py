@@ -117,18 +117,23 @@ def typed_boundary(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
-def _finish(parsed: DataFrame, numeric: list[str], columns: Collection[str] | None) -> DataFrame:
+def _finish(
+    parsed: DataFrame, numeric: list[str], columns: Collection[str] | None, carried: Collection[str]
+) -> DataFrame:
     if columns is not None:  # behind the boundary the scan can't be pruned any more
-        parsed = parsed.select(*[c for c in parsed.columns if c == "match_id" or c in columns])
+        parsed = parsed.select(*[c for c in parsed.columns if c == "match_id" or c in columns or c in carried])
     return typed_boundary(
         parsed.select(*[finite(c).alias(c) if c in numeric else F.col(c) for c in parsed.columns])
     )
 
 
-def normalize_layout_b(raw: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
+def normalize_layout_b(
+    raw: DataFrame, columns: Collection[str] | None = None, carried: Collection[str] = ()
+) -> DataFrame:
     """Layout B lines -> canonical typed matches; one row per line, nothing dropped.
 
-    With ``columns`` only those (and ``match_id``) are read and parsed.
+    With ``columns`` only those (and ``match_id``) are read and parsed.  Raw columns
+    named in ``carried`` stay as they are.
     """
     require_columns(raw, LAYOUT_B_REQUIRED, "layout B export")
     parsed = raw.select(
@@ -138,15 +143,19 @@ def normalize_layout_b(raw: DataFrame, columns: Collection[str] | None = None) -
         trim_name("away_name").alias("away_team"),
         F.coalesce(F.col("fetched_league_name"), F.lit("Unknown")).alias("league"),
         *[_numeric(raw, name, source) for name, source in LAYOUT_B_NUMERIC],
+        *carried,
     )
     parsed = parsed.withColumn("date", epoch_to_timestamp(finite("date")))
-    return _finish(parsed, [name for name, _ in LAYOUT_B_NUMERIC], columns)
+    return _finish(parsed, [name for name, _ in LAYOUT_B_NUMERIC], columns, carried)
 
 
-def normalize_layout_a(raw: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
+def normalize_layout_a(
+    raw: DataFrame, columns: Collection[str] | None = None, carried: Collection[str] = ()
+) -> DataFrame:
     """Layout A lines -> canonical typed matches; one row per line, nothing dropped.
 
-    With ``columns`` only those (and ``match_id``) are read and parsed.
+    With ``columns`` only those (and ``match_id``) are read and parsed.  Raw columns
+    named in ``carried`` stay as they are.
     """
     require_columns(raw, LAYOUT_A_REQUIRED, "layout A export")
     if has_column(raw, "league_name"):
@@ -164,14 +173,16 @@ def normalize_layout_a(raw: DataFrame, columns: Collection[str] | None = None) -
         league.alias("league"),
         stadium.alias("stadium"),
         *[_numeric(raw, name, source) for name, source in LAYOUT_A_NUMERIC],
+        *carried,
     )
-    return _finish(parsed, [name for name, _ in LAYOUT_A_NUMERIC], columns)
+    return _finish(parsed, [name for name, _ in LAYOUT_A_NUMERIC], columns, carried)
 
 
-def absent_odds(raw: DataFrame, layout: str) -> set[str]:
-    """Canonical names of the odds columns that an export doesn't have at all."""
-    names = dict(LAYOUT_B_NUMERIC if layout == "b" else LAYOUT_A_NUMERIC)
-    return {name for name in ["odds_over25", *WIN_ODDS] if not has_column(raw, names[name])}
+def absent_market(raw: DataFrame, layout: str) -> set[str]:
+    """Canonical names of the columns with odds or potentials that an export doesn't have at all."""
+    numeric = LAYOUT_B_NUMERIC if layout == "b" else LAYOUT_A_NUMERIC
+    market = {"odds_over25", *WIN_ODDS, *POTENTIALS}
+    return {name for name, source in numeric if name in market and not has_column(raw, source)}
 
 
 def market_line_columns(with_odds: bool = True) -> list[Column]:
@@ -196,17 +207,19 @@ def win_probability_columns(with_aliases: bool = True) -> list[Column]:
     return cols
 
 
-def market_goals_from_potentials() -> Column:
-    """2.5 + (o25 - o15)/100 clipped to [0.5, 6], NULL when a potential is NULL."""
+def market_goals_from_potentials(absent: Collection[str] = ()) -> Column:
+    """2.5 + (o25 - o15)/100 clipped to [0.5, 6], NULL when a potential is NULL; 2.5 where an export has none."""
+    if {"o15_potential", "o25_potential"} & set(absent):
+        return F.lit(2.5).alias("avg_goals_market")
     raw = F.lit(2.5) + (F.col("o25_potential") - F.col("o15_potential")) / F.lit(100.0)
     return clip(raw, 0.5, 6.0).alias("avg_goals_market")
 
 
 def with_market_columns(df: DataFrame, layout: str, absent: Collection[str] = ()) -> DataFrame:
-    """Canonical matches plus the derived market columns of the layout; ``absent`` as in :func:`absent_odds`."""
+    """Canonical matches plus the derived market columns of the layout; ``absent`` as in :func:`absent_market`."""
     extra = market_line_columns("odds_over25" not in absent) + win_probability_columns(with_aliases=(layout == "b"))
     if layout == "b" and "o25_potential" in df.columns:
-        extra.append(market_goals_from_potentials())
+        extra.append(market_goals_from_potentials(absent))
     return df.select("*", *extra)
 
 

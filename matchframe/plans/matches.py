@@ -8,6 +8,8 @@ callers that reuse one several times should checkpoint it.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,28 +52,29 @@ def raw_matches_a(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "matches_a")
 
 
-def canonical_b(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    return C.normalize_layout_b(raw, columns)
+def canonical_b(raw: DataFrame, columns: list[str] | None = None, carried: Collection[str] = ()) -> DataFrame:
+    return C.normalize_layout_b(raw, columns, carried)
 
 
-def canonical_a(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    return C.normalize_layout_a(raw, columns)
+def canonical_a(raw: DataFrame, columns: list[str] | None = None, carried: Collection[str] = ()) -> DataFrame:
+    return C.normalize_layout_a(raw, columns, carried)
 
 
-def judged_b(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def judged_b(raw: DataFrame, columns: list[str] | None = None, carried: Collection[str] = ()) -> DataFrame:
     """Canonical layout B lines with market columns and ``reject_reason``.
 
-    With ``columns`` only those and what the rules look at are read.
+    With ``columns`` only those and what the rules look at are read.  Raw columns
+    named in ``carried`` stay as they are.
     """
     if columns is not None:
         columns = [*columns, *(c for c in CANONICAL_B_COLUMNS if c not in UNJUDGED_B_COLUMNS)]
-    absent = C.absent_odds(raw, "b")
-    return with_reject_reason(C.with_market_columns(canonical_b(raw, columns), "b", absent), "b", absent)
+    absent = C.absent_market(raw, "b")
+    return with_reject_reason(C.with_market_columns(canonical_b(raw, columns, carried), "b", absent), "b", absent)
 
 
-def judged_a(raw: DataFrame) -> DataFrame:
-    absent = C.absent_odds(raw, "a")
-    return with_reject_reason(C.with_market_columns(canonical_a(raw), "a", absent), "a", absent)
+def judged_a(raw: DataFrame, carried: Collection[str] = ()) -> DataFrame:
+    absent = C.absent_market(raw, "a")
+    return with_reject_reason(C.with_market_columns(canonical_a(raw, carried=carried), "a", absent), "a", absent)
 
 
 def finish_clean_b(kept: DataFrame, columns: list[str] | None = None) -> DataFrame:
