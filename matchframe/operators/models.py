@@ -22,7 +22,9 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.session import cut_lineage
@@ -347,6 +349,14 @@ class TreeModel:
     info: dict
 
 
+def first_trees(model: GBTRegressionModel, n: int) -> GBTRegressionModel:
+    """The ensemble of the first ``n`` trees of ``model``, which boosting would have stopped at."""
+    whole, jvm = model._java_obj, SparkSession.active()._jvm
+    trees, weights = whole.trees()[:n], whole.treeWeights()[:n]
+    cut = jvm.org.apache.spark.ml.regression.GBTRegressionModel(model.uid, trees, weights, model.numFeatures)
+    return GBTRegressionModel(cut).setFeaturesCol(model.getFeaturesCol())
+
+
 def fit_boosted_trees(train: DataFrame, validation: DataFrame, features: list[str], *, trees: int = 100,
                       depth: int = 5, rate: float = 0.1, sampling: float = 0.8, patience: int = 10,
                       seed: int = 42) -> TreeModel:
@@ -354,23 +364,17 @@ def fit_boosted_trees(train: DataFrame, validation: DataFrame, features: list[st
 
     The validation error after each tree comes from ``evaluateEachIteration``;
     the first tree count after which ``patience`` further trees bring no
-    better validation MAE is kept, and the model is refitted with that many.
+    better validation MAE is kept, and the later trees are cut off.
     """
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import GBTRegressor
-
     assembler = VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="keep")
     tr = assembler.transform(train)
     va = assembler.transform(validation)
     fitted, info = {}, {}
     for t, ycol in TARGETS:
-        def make(n_trees: int):
-            return GBTRegressor(
-                featuresCol="_features", labelCol=ycol, maxIter=n_trees, maxDepth=depth, stepSize=rate,
-                subsamplingRate=sampling, featureSubsetStrategy=str(sampling), seed=seed, lossType="squared",
-            )
-
-        full = make(trees).fit(tr)
+        full = GBTRegressor(
+            featuresCol="_features", labelCol=ycol, maxIter=trees, maxDepth=depth, stepSize=rate,
+            subsamplingRate=sampling, featureSubsetStrategy=str(sampling), seed=seed, lossType="squared",
+        ).fit(tr)
         curve = full.evaluateEachIteration(va, "absolute") if va.take(1) else []
         best_n, best_err = trees, float("inf")
         for i, err in enumerate(curve, start=1):
@@ -378,14 +382,12 @@ def fit_boosted_trees(train: DataFrame, validation: DataFrame, features: list[st
                 best_n, best_err = i, err
             elif i - best_n >= patience:
                 break
-        fitted[t] = full if best_n == trees else make(best_n).fit(tr)
+        fitted[t] = first_trees(full, best_n)
         info[t] = {"trees": best_n, "validation_mae": best_err if curve else None}
     return TreeModel("BoostedTrees", fitted, features, info)
 
 
 def tree_predictions(df: DataFrame, model: TreeModel, keep: list[str]) -> DataFrame:
-    from pyspark.ml.feature import VectorAssembler
-
     vec = VectorAssembler(inputCols=model.features, outputCol="_features", handleInvalid="keep").transform(df)
     home = model.models["home"].setPredictionCol("_ph").transform(vec)
     both = model.models["away"].setPredictionCol("_pa").transform(home)

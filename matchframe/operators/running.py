@@ -15,11 +15,9 @@ chunks so no task holds more than one (key, chunk) slice:
     are associative, so offset + partial is exact.
 
 ``last_k_totals``
-    Aggregates over the last ``k`` earlier rows of a key.  With the per-key rank
-    ``r`` (the earlier-row count from ``earlier_totals``), each row contributes
-    to the rows ranked ``r+1 .. r+k``; contributions are grouped on
-    ``(key, target rank)``, a key that is unique per row, so the shuffle is
-    balanced however skewed the key is.
+    Aggregates over the last ``k`` earlier rows of a key.  A state of at most ``k``
+    rows is all that such a frame needs: each slice hands its last rows on to the
+    slices after it, and inside a slice a window adds the slice's own.
 """
 
 from __future__ import annotations
@@ -129,6 +127,21 @@ class RecentAgg:
     expr: Column | None = None
 
 
+def _recent(rows: Column, agg: RecentAgg, i: int) -> Column:
+    """``agg`` over an array of rows, the oldest first."""
+    value = lambda r: r[f"v{i}"]
+    if agg.kind == "rows":
+        return F.size(rows).cast("long")
+    if agg.kind == "count":
+        return F.size(F.filter(rows, lambda r: value(r).isNotNull())).cast("long")
+    if agg.kind == "sum":
+        none = F.get(F.transform(rows, value), F.lit(-1))  # null, of the sum's type
+        return F.aggregate(rows, none, lambda total, r: F.coalesce(total + value(r), total, value(r)))
+    if agg.kind == "run":
+        return F.aggregate(rows, F.lit(0), lambda run, r: F.when(value(r), run + 1).otherwise(0))
+    raise ValueError(agg.kind)
+
+
 def last_k_totals(
     df: DataFrame,
     keys: Sequence[str],
@@ -136,6 +149,9 @@ def last_k_totals(
     k: int,
     aggs: Sequence[RecentAgg],
     counted: Column | None = None,
+    *,
+    time_col: str = "date",
+    chunk_days: int = DEFAULT_CHUNK_DAYS,
 ) -> DataFrame:
     """``df`` plus aggregates over the last ``k`` earlier rows of each key.
 
@@ -144,49 +160,31 @@ def last_k_totals(
     which it holds are history, and positions count those alone.
     """
     base_cols = df.columns
-    vals = [
-        (a.expr if a.expr is not None else F.lit(1)).alias(f"_c{i}") for i, a in enumerate(aggs)
-    ]
-    contrib = (df if counted is None else df.where(counted)).select(
-        *[F.col(kc) for kc in keys],
-        F.col(rank_col).alias("_src"),
-        F.explode(F.sequence(F.lit(1), F.lit(k))).alias("_dist"),
-        *vals,
-    ).select(*keys, (F.col("_src") + F.col("_dist")).alias("_target"), "_dist", *[f"_c{i}" for i in range(len(aggs))])
-
-    exprs = []
-    for i, a in enumerate(aggs):
-        c = F.col(f"_c{i}")
-        if a.kind == "sum":
-            exprs.append(F.sum(c).alias(f"_r{i}"))
-        elif a.kind == "count":
-            exprs.append(F.count(c).alias(f"_r{i}"))
-        elif a.kind == "rows":
-            exprs.append(F.count(F.lit(1)).alias(f"_r{i}"))
-        elif a.kind == "run":
-            # distance to the latest row that breaks the run; the run is that distance - 1
-            exprs.append(F.min(F.when(~F.coalesce(c, F.lit(False)), F.col("_dist"))).alias(f"_b{i}"))
-            exprs.append(F.count(F.lit(1)).alias(f"_n{i}"))
-        else:
-            raise ValueError(a.kind)
-    grouped = contrib.groupBy(*keys, "_target").agg(*exprs)
-    rkeys = [f"_rk{j}" for j in range(len(keys))]
-    grouped = grouped.select(
-        *[F.col(kc).alias(rk) for kc, rk in zip(keys, rkeys)],
-        *[c for c in grouped.columns if c not in keys],
+    counts = F.lit(True) if counted is None else F.coalesce(counted, F.lit(False))
+    values = [a.expr.alias(f"v{i}") for i, a in enumerate(aggs) if a.expr is not None]
+    own = F.when(counts, F.struct(F.col(rank_col).alias("rank"), *values))
+    slice_cols = [*keys, "_chunk"]
+    # rows that don't count share the position of the next one that does, and leave no entry
+    frame = Window.partitionBy(*slice_cols).orderBy(rank_col).rangeBetween(-k, -1)
+    rows = df.select("*", _chunk(time_col, chunk_days).alias("_chunk"), own.alias("_own"))
+    rows = rows.withColumn("_before", F.collect_list("_own").over(frame))
+
+    latest = F.filter(F.concat("_before", F.array("_own")), lambda r: r["rank"] > F.col(rank_col) - k)
+    last = rows.groupBy(*slice_cols).agg(
+        F.max_by(F.when(F.col("_own").isNull(), F.col("_before")).otherwise(latest), F.struct(rank_col, F.col("_own").isNotNull()))
+        .alias("_last")
     )
-    joined = df.join(
-        grouped,
-        _key_match(df, grouped, keys, rkeys) & (df[rank_col] == grouped["_target"]),
-        "left",
+    # each slice with a counted row adds at least one, so k of them are enough; others share their position
+    filled = F.size("_last") > 0
+    by_chunk = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    by_filled = Window.partitionBy(*keys).orderBy("_filled").rangeBetween(-k, -1)
+    rkeys = [f"_rk{j}" for j in range(len(keys))]
+    carried = (
+        last.withColumn("_filled", F.coalesce(F.count_if(filled).over(by_chunk), F.lit(0)))
+        .withColumn("_carried", F.flatten(F.collect_list(F.when(filled, F.col("_last"))).over(by_filled)))
+        .select(*[F.col(c).alias(rk) for c, rk in zip(keys, rkeys)], F.col("_chunk").alias("_rchunk"), "_carried")
     )
-    outs = []
-    for i, a in enumerate(aggs):
-        if a.kind in ("rows", "count"):
-            outs.append(F.coalesce(F.col(f"_r{i}"), F.lit(0)).cast("long").alias(a.name))
-        elif a.kind == "sum":
-            outs.append(F.col(f"_r{i}").alias(a.name))
-        else:
-            run = F.coalesce(F.col(f"_b{i}") - 1, F.col(f"_n{i}"), F.lit(0))
-            outs.append(run.cast("int").alias(a.name))
-    return joined.select(*base_cols, *outs)
+    joined = rows.join(carried, _key_match(rows, carried, keys, rkeys) & (rows["_chunk"] == carried["_rchunk"]), "left")
+    recent = F.concat(F.filter("_carried", lambda r: r["rank"] >= F.col(rank_col) - k), "_before")
+    joined = joined.select(*base_cols, recent.alias("_recent"))
+    return joined.select(*base_cols, *[_recent(F.col("_recent"), a, i).alias(a.name) for i, a in enumerate(aggs)])

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from matchframe.operators import models as MD
 
@@ -104,3 +106,22 @@ def test_weights_cancel_in_standardisation(spark, data):
     a = df.select(*scaling.z_columns()).collect()
     b = df.select(*plain.z_columns()).collect()
     assert np.allclose(np.array(a, dtype=float), np.array(b, dtype=float), atol=1e-12)
+
+
+def test_boosted_trees_are_cut_after_the_best_one(data):
+    df = data[0]
+    # validation goals that no tree explains, so that more trees only fit the training rows
+    validation = df.withColumn("home_goals", 6 - F.col("home_goals")).withColumn("away_goals", F.lit(1.0))
+    model = MD.fit_boosted_trees(df, validation, FEATURES, trees=25, depth=3, patience=4)
+    whole = MD.fit_boosted_trees(df, df.limit(0), FEATURES, trees=25, depth=3)
+    rows = df.select(FEATURES).limit(20).collect()
+    for side in ("home", "away"):
+        kept, full = model.models[side], whole.models[side]
+        assert model.info[side]["trees"] == kept.getNumTrees < 25 == full.getNumTrees
+        for row in rows:
+            x = Vectors.dense(*row)
+            first = sum(w * t.predict(x) for t, w in list(zip(full.trees, full.treeWeights))[: kept.getNumTrees])
+            assert kept.predict(x) == pytest.approx(first, abs=1e-9)
+    scored = MD.tree_predictions(df, model, ["f0"]).first()
+    expected = [max(model.models[s].predict(Vectors.dense(*df.first()[:3])), 0.0) for s in ("home", "away")]
+    assert [scored.pred_home_goals, scored.pred_away_goals, scored.pred_total_goals] == pytest.approx([*expected, sum(expected)])
