@@ -22,6 +22,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,22 +73,25 @@ def partial_sums(df: DataFrame, columns: list[str], block, size: int) -> np.ndar
     by a small ``groupBy`` on the vector index, and only ``size`` numbers reach
     the driver (a tree aggregation, like MLlib's).
     """
-    import pandas as pd
+    return grouped_sums(df.select(F.lit(0).alias("_group"), *columns), "_group", columns, block, size).get(0, np.zeros(size))
+
+
+def grouped_sums(df: DataFrame, group: str, columns: list[str], block, size: int) -> dict[int, np.ndarray]:
+    """:func:`partial_sums` for each value of the integer column ``group``, of which there must be few."""
 
     def run(batches):
-        acc = None
+        sums = {}
         for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            part = block(pdf.to_numpy(dtype=float))
-            acc = part if acc is None else acc + part
-        if acc is not None:
-            yield pd.DataFrame({"i": np.arange(size, dtype=np.int32), "v": acc})
-
-    parts = df.select(*columns).mapInPandas(run, "i int, v double")
-    out = np.zeros(size)
-    for row in parts.groupBy("i").agg(F.sum("v").alias("v")).collect():
-        out[row["i"]] = row["v"]
+            for key, part in pdf.groupby(group):
+                part = block(part[columns].to_numpy(dtype=float))
+                sums[key] = sums[key] + part if key in sums else part
+        for key, total in sums.items():
+            yield pd.DataFrame({"g": np.int64(key), "i": np.arange(size, dtype=np.int32), "v": total})
+
+    parts = df.select(group, *columns).mapInPandas(run, "g long, i int, v double")
+    out: dict[int, np.ndarray] = {}
+    for row in parts.groupBy("g", "i").agg(F.sum("v").alias("v")).collect():
+        out.setdefault(row["g"], np.zeros(size))[row["i"]] = row["v"]
     return out
 
 
@@ -122,38 +126,59 @@ class Moments:
     yy: dict[str, float]        # centred Σ (y - ȳ)²
 
 
-def training_moments(train: DataFrame, scaling: Scaling) -> Moments:
-    """One distributed pass over the standardised training rows for both targets' statistics."""
-    p = len(scaling.features)
-    k = len(TARGETS)
-    size = 1 + p + p * p + k + k + p * k
+def _sums(features: int):
+    """The sums over rows of features and both goals that scaling and linear fits need, and how many they are."""
 
     def block(m: np.ndarray) -> np.ndarray:
-        z, y = m[:, :p], m[:, p:]
+        z, y = m[:, :features], m[:, features:]
         return np.concatenate([
             [len(m)], z.sum(0), (z.T @ z).ravel(), y.sum(0), (y * y).sum(0), (z.T @ y).ravel(),
         ])
 
-    rows = train.select(*scaling.z_columns(), *[F.col(c).alias(f"_y_{t}") for t, c in TARGETS])
-    v = partial_sums(rows, rows.columns, block, size)
-    n = int(round(v[0]))
+    return block, 1 + features + features * features + len(TARGETS) * (2 + features)
+
+
+def _moments(sums: np.ndarray, p: int) -> Moments:
+    n = int(round(sums[0]))
     if n == 0:
         raise ValueError("no training rows")
-    o = 1
-    sz = v[o:o + p]; o += p
-    zz = v[o:o + p * p].reshape(p, p); o += p * p
-    sy = v[o:o + k]; o += k
-    syy = v[o:o + k]; o += k
-    szy = v[o:o + p * k].reshape(p, k)
-    mz = sz / n
-    zz_c = zz - n * np.outer(mz, mz)
+    k = len(TARGETS)
+    sz, zz, sy, syy, szy = np.split(sums[1:], np.cumsum([p, p * p, k, k]))
+    zz, szy, mz = zz.reshape(p, p), szy.reshape(p, k), sz / n
     mean_y, zy, yy = {}, {}, {}
     for j, (t, _) in enumerate(TARGETS):
         my = sy[j] / n
         mean_y[t] = my
         zy[t] = szy[:, j] - n * mz * my
         yy[t] = syy[j] - n * my * my
-    return Moments(n, mz, zz_c, mean_y, zy, yy)
+    return Moments(n, mz, zz - n * np.outer(mz, mz), mean_y, zy, yy)
+
+
+def training_moments(train: DataFrame, scaling: Scaling) -> Moments:
+    """One distributed pass over the standardised training rows for both targets' statistics."""
+    rows = train.select(*scaling.z_columns(), *[F.col(c).alias(f"_y_{t}") for t, c in TARGETS])
+    return _moments(partial_sums(rows, rows.columns, *_sums(len(scaling.features))), len(scaling.features))
+
+
+def group_sums(df: DataFrame, group: str, features: list[str]) -> dict[int, np.ndarray]:
+    """Per ``group`` the sums of unscaled rows.  They can be added up over groups, for :func:`scaled_moments`."""
+    return grouped_sums(df, group, [*features, *(c for _, c in TARGETS)], *_sums(len(features)))
+
+
+def scaled_moments(sums: np.ndarray, features: list[str], weights: dict[str, float] | None = None) -> tuple[Scaling, Moments]:
+    """What :func:`fit_scaling` and :func:`training_moments` give for the rows behind ``sums``."""
+    m = _moments(sums, len(features))
+    w = np.array([float((weights or {}).get(f, 1.0)) for f in features])
+    variance = np.diag(m.zz) / m.n
+    constant = variance <= 1e-12 * (1 + m.mean_z**2)  # what rounding leaves of a constant column
+    scale = np.where(constant, 1.0, np.abs(w) * np.sqrt(np.where(constant, 1.0, variance)))
+    named = lambda values: dict(zip(features, map(float, values)))
+    factor = w / scale
+    zz = m.zz * np.outer(factor, factor)
+    zy = {t: c * factor for t, c in m.zy.items()}
+    return Scaling(list(features), named(w), named(w * m.mean_z), named(scale)), Moments(
+        m.n, np.zeros(len(features)), zz, m.mean_y, zy, m.yy
+    )
 
 
 def _intercept(m: Moments, t: str, w: np.ndarray) -> float:
@@ -235,14 +260,16 @@ def fit_bayesian_ridge(m: Moments, *, max_iter: int = 300, tol: float = 1e-3, ep
 
 
 def fit_poisson(train: DataFrame, scaling: Scaling, alpha: float = 1.0, *, max_iter: int = 50,
-                tol: float = 1e-10) -> LinearModel:
+                tol: float = 1e-10, written: bool = False) -> LinearModel:
     """Minimise (1/n)Σ(exp η − yη) + α‖w‖²/2 by damped Newton steps.
 
     Each step is one aggregation of objective, gradient and Hessian of both
     targets over the training rows, which are written once so the steps
-    re-read them instead of recomputing their lineage.
+    re-read them instead of recomputing their lineage.  With ``written`` they are
+    part of a written table already.
     """
-    rows = cut_lineage(train.select(*scaling.z_columns(), *[F.col(c) for _, c in TARGETS]), "poisson_rows")
+    rows = train.select(*scaling.z_columns(), *[F.col(c) for _, c in TARGETS])
+    rows = rows if written else cut_lineage(rows, "poisson_rows")
     p = len(scaling.features)
 
     cols = list(scaling.features) + [c for _, c in TARGETS]

@@ -15,6 +15,7 @@ from matchframe.plans import pipeline as P
 from matchframe.plans import queries as Q
 from matchframe.plans.backtests import flat_stake_returns, season_backtest
 from matchframe.plans.merged_history import merged_match_history
+from matchframe.plans.profiles import PROFILES
 
 
 @pytest.fixture(scope="module", params=["small", "odd"])
@@ -68,10 +69,29 @@ def test_merged_history(spark, folder):
 def test_season_backtest(spark, small):
     folder = small.replace("sf0.001", "sf0.01")
     rows = season_backtest(spark, folder).collect()
+    profile = PROFILES["scored26"]
     season = F.year("date") - (F.month("date") < 7).cast("int")
-    sizes = dict(Q.complete_feature_rows(spark, folder).groupBy(season.alias("season")).count().collect())
-    tested = {s for s in sizes if sum(n for t, n in sizes.items() if t < s) >= 100}
+    table = Q.complete_feature_rows(spark, folder).select(season.alias("season"), *profile.features, "home_goals", "away_goals")
+    table = table.toPandas().astype(float)
+    tested = [s for s in sorted(set(table.season)) if (table.season < s).sum() >= 100]
     assert {(r.season, r.model) for r in rows} == {(s, m) for s in tested for m in ("Ridge", "Lasso", "Poisson")}
-    for r in rows:
-        assert (r.train_rows, r.test_rows) == (sum(n for t, n in sizes.items() if t < r.season), sizes[r.season])
-        assert 0 < r.home_mae < 3 and 0 < r.away_mae < 3 and 0 <= r.ou_accuracy <= 1 and 0 <= r.ml_accuracy <= 1
+    found = {(r.season, r.model): r for r in rows}
+    weights = np.array([profile.weights.get(f, 1.0) for f in profile.features])
+    for s in tested:
+        # ridge by its definition, on the earlier seasons alone
+        x, past, now = table[profile.features].to_numpy() * weights, table.season < s, table.season == s
+        scale = x[past].std(0)
+        z = (x - x[past].mean(0)) / np.where(scale > 1e-9, scale, 1)
+        errors = []
+        for side in ("home_goals", "away_goals"):
+            y = table[side].to_numpy()
+            coef = np.linalg.solve(z[past].T @ z[past] + np.eye(len(weights)), z[past].T @ (y[past] - y[past].mean()))
+            errors.append(np.maximum(z[now] @ coef + y[past].mean(), 0) - y[now])
+        ridge = found[s, "Ridge"]
+        expected = [np.abs(e).mean() for e in (*errors, errors[0] + errors[1])]
+        assert [ridge.home_mae, ridge.away_mae, ridge.total_mae] == pytest.approx(expected, abs=1e-7)
+        for model in ("Ridge", "Lasso", "Poisson"):
+            r = found[s, model]
+            assert (r.train_rows, r.test_rows) == (past.sum(), now.sum())
+            # others were trained on the same rows, so they can't be far off
+            assert r.total_mae == pytest.approx(ridge.total_mae, abs=0.1)

@@ -125,3 +125,17 @@ def test_boosted_trees_are_cut_after_the_best_one(data):
     scored = MD.tree_predictions(df, model, ["f0"]).first()
     expected = [max(model.models[s].predict(Vectors.dense(*df.first()[:3])), 0.0) for s in ("home", "away")]
     assert [scored.pred_home_goals, scored.pred_away_goals, scored.pred_total_goals] == pytest.approx([*expected, sum(expected)])
+
+
+def test_sums_of_groups_add_up_to_all_rows(data):
+    df, scaling, _, _ = data
+    weights = {f: scaling.weight[f] for f in FEATURES}
+    df = df.withColumn("f2", F.lit(7.3))  # constant, which rounding must not blow up
+    sums = MD.group_sums(df.withColumn("part", (F.col("f0") > 0).cast("int")), "part", FEATURES)
+    assert len(sums) == 2
+    found, moments = MD.scaled_moments(sum(sums.values()), FEATURES, weights)
+    expected = MD.fit_scaling(df, FEATURES, weights)
+    assert found.mean == pytest.approx(expected.mean) and found.scale == pytest.approx(expected.scale)
+    ridge, whole = MD.fit_ridge(moments), MD.fit_ridge(MD.training_moments(df, expected))
+    for t in ("home", "away"):
+        assert ridge.intercept[t] == pytest.approx(whole.intercept[t]) and np.allclose(ridge.coef[t], whole.coef[t], atol=1e-9)
