@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from matchframe.llm.text import runs
 from matchframe.session import cut_lineage
 
-SHARD_BITS = 12  # a shard holds up to 4096 conversations
+SHARD_BITS = 10  # a shard holds up to 1024 conversations
 BAND_BITS = 6  # a task indexes 64 positions at a time
 ROOT = b""
 

@@ -166,7 +166,8 @@ def canonical_records(records: DataFrame, profiles: DataFrame, upcoming: bool =
     ``records`` carries ``rec`` as a VARIANT (see :func:`explode_documents`).
     The league comes from the file's league id, not from the record.
     """
-    f = _facets(records, ["file_name", "fetched_at", "pos", "league_id"])
+    copy = [c for c in records.columns if c == "copy"]
+    f = _facets(records, ["file_name", "fetched_at", "pos", "league_id", *copy])
     status = F.lower(F.col("s_status"))
     goals_ok = numeric("homeGoalCount").isNotNull() & numeric("awayGoalCount").isNotNull()
     nulled = is_json_null("home_name") | is_json_null("away_name") | is_json_null("game_week")
@@ -182,6 +183,7 @@ def canonical_records(records: DataFrame, profiles: DataFrame, upcoming: bool =
         "fetched_at",
         "pos",
         "league_id",
+        *copy,
         _record_id().alias("record_id"),
         F.coalesce("league_name", F.lit("Unknown")).alias("league"),
         F.date_trunc("minute", epoch_to_timestamp(numeric("date_unix"))).alias("date"),

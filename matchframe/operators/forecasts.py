@@ -25,6 +25,7 @@ def latest_forecasts(forecasts: DataFrame) -> DataFrame:
     )
     return best.select(
         F.col("_b.forecast_id").alias("forecast_id"),
+        F.col("_b.issued_at").alias("issued_at"),
         "model",
         "line_no",
         F.col("_b.pred_home_goals").alias("raw_home"),
@@ -32,8 +33,8 @@ def latest_forecasts(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def forecast_scores(forecasts: DataFrame, clean_matches: DataFrame) -> DataFrame:
-    """Counted forecasts joined to their match; predictions floored at zero."""
+def forecast_scores(forecasts: DataFrame, clean_matches: DataFrame, issued: bool = False) -> DataFrame:
+    """Counted forecasts joined to their match; predictions floored at zero.  ``issued`` adds ``issued_at``."""
     latest = latest_forecasts(forecasts)
     matches = clean_matches.select(
         "match_id", "date", "league", "home_team", "away_team", "home_goals", "away_goals", "total_goals",
@@ -49,4 +50,5 @@ def forecast_scores(forecasts: DataFrame, clean_matches: DataFrame) -> DataFrame
         ph.alias("pred_home_goals"),
         pa.alias("pred_away_goals"),
         (ph + pa).alias("pred_total_goals"),
+        *(["issued_at"] if issued else []),
     )

@@ -7,7 +7,7 @@ and ``IP_OVER`` its implied over probability.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchframe.functions.scalar import clip, confidence_label
@@ -117,10 +117,18 @@ def ml_confidence(ph: Column | None = None, pa: Column | None = None) -> Column:
     return clip(100.0 * (0.6 * margin + 0.4 * market - 0.3 * draw), 0.0, 100.0)
 
 
+def overall_confidence(ou: Column, ml: Column, past_error: Column | None = None) -> Column:
+    """The mean of both confidences.  A mean ``past_error`` of the model lowers it, to 0 from two goals on."""
+    mean = (ou + ml) / 2.0
+    if past_error is not None:
+        mean = mean * F.coalesce(F.greatest(F.lit(0.0), 1.0 - past_error / 2.0), F.lit(1.0))
+    return clip(mean, 0.0, 100.0)
+
+
 def confidence_columns() -> list[Column]:
     ou = ou_confidence()
     ml = ml_confidence()
-    overall = clip((ou + ml) / 2.0, 0.0, 100.0)
+    overall = overall_confidence(ou, ml)
     return [
         ou.alias("ou_confidence"),
         confidence_label(ou).alias("ou_confidence_label"),
@@ -137,3 +145,24 @@ def graded(scores: DataFrame) -> DataFrame:
         "*", *over_under_columns(), *moneyline_columns(), *error_columns(), *confidence_columns()
     )
     return with_grades.select("*", *bucket_columns(F.col("prediction_error")))
+
+
+def with_past_error(scores: DataFrame) -> DataFrame:
+    """``scores`` (with ``issued_at``) and ``past_error``: how far off the model had been when it issued each one.
+
+    That is its mean error in total goals over matches of earlier days, of forecasts
+    issued before kickoff; null where there are none.  Only totals per model and day
+    are put in order, so no model's forecasts meet in one task.  ``scores`` is read
+    three times.
+    """
+    issued, played = F.to_date("issued_at"), F.to_date("date")
+    fair = scores.where("issued_at < date").groupBy("model", played.alias("day"))
+    days = fair.agg(F.sum(F.abs(F.col("total_goals") - _pt())).alias("error"), F.count("*").alias("n"))
+    asked = scores.select("model", issued.alias("day")).distinct()
+    earlier = Window.partitionBy("model").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("day", F.unix_date("day"))
+    both = days.unionByName(asked.withColumn("day", F.unix_date("day")), allowMissingColumns=True)
+    known = both.select("model", "day", (F.sum("error").over(earlier) / F.sum("n").over(earlier)).alias("past_error"))
+    known = known.groupBy(F.col("model").alias("_model"), F.col("day").alias("_day")).agg(F.max("past_error").alias("past_error"))
+    same = F.col("model").eqNullSafe(F.col("_model")) & (F.unix_date(issued) == F.col("_day"))
+    return scores.join(known, same, "left").drop("_model", "_day")

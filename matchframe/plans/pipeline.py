@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.operators import canonical as C
@@ -28,7 +28,7 @@ from matchframe.operators.stats import exact_median
 from matchframe.plans import matches as M
 from matchframe.plans.profiles import Profile
 from matchframe.session import cut_lineage, run_dir
-from matchframe.sources.feed import explode_documents
+from matchframe.sources.feed import explode_documents, number_copies
 from matchframe.sources.tables import read_table
 
 VENUE_STEMS_A = ["xg_avg", "goals_avg", "goals_conceded_avg", "shots_avg", "shots_on_target_avg", "corners_avg",
@@ -76,15 +76,16 @@ def history_features(matches: DataFrame, family: str, *, stadium_min_matches: in
 def ingest_feed(files: DataFrame, profiles: DataFrame, upcoming: bool = False) -> DataFrame:
     """Landed feed files -> canonical layout A matches with backfills and flags (before cleaning).
 
-    Row-local (no aggregation over the files), so it runs unchanged on a
-    stream of landed files.  ``match_id`` hashes (file, position): the same
-    landed record always gets the same id.  With ``upcoming`` it gives the matches
-    still to be played, which needs all files at once.
+    Runs unchanged on a stream of landed files.  ``match_id`` hashes file and position,
+    and for further landed copies of a document their number too: every row has an id
+    of its own.  With ``upcoming`` it gives the matches still to be played, which needs
+    all files at once.
     """
-    records = FD.canonical_records(explode_documents(files, limit=None), profiles, upcoming)
+    records = FD.canonical_records(explode_documents(number_copies(files), limit=None), profiles, upcoming)
     filled = FD.backfill(records, FD.league_profiles(profiles, profiles.select("league_id")))
-    with_id = filled.withColumn("match_id", F.xxhash64("file_name", "pos"))
-    return C.with_market_columns(with_id, "a")
+    again = F.xxhash64("file_name", "pos", F.col("copy").cast("int"))
+    with_id = filled.withColumn("match_id", F.when(F.col("copy") == 1, F.xxhash64("file_name", "pos")).otherwise(again))
+    return C.with_market_columns(with_id.drop("copy"), "a")
 
 
 def feed_matches(spark: SparkSession, folder: str, upcoming: bool = False) -> DataFrame:
@@ -115,12 +116,6 @@ def cleaned_matches(profile: Profile, spark: SparkSession, folder: str) -> DataF
         write_ledger(judged, f"{profile.name}_ledger")
         return M.finish_clean_a(judged.where(F.col("reject_reason").isNull()))
     feed = feed_matches(spark, folder)
-    # A document landed twice repeats its records.  Each landed copy is a separate
-    # row: the first keeps its landing id, further ones get an id of their own.
-    copy = F.row_number().over(Window.partitionBy("file_name", "pos").orderBy("match_id"))
-    feed = feed.withColumn("copy", copy).withColumn(
-        "match_id", F.when(F.col("copy") == 1, F.col("match_id")).otherwise(F.xxhash64("file_name", "pos", "copy"))
-    ).drop("copy")
     judged = feed.withColumn("reject_reason", CL.reject_reason(FD.feed_rules()))
     return judged.where(F.col("reject_reason").isNull()).drop("reject_reason")
 
@@ -272,7 +267,7 @@ def write_prediction_csv(rows: DataFrame, spark: SparkSession, job: str) -> Data
     """One headed CSV per model under a run-stamped folder; floats to three decimals.
 
     Rows are hash-partitioned by model so each model's rows land in one file.
-    Returns (model, file) with the folder each model's CSV was written to.
+    Returns (model, file) with the place of each model's CSV.
     """
     out = run_dir(spark, job)
     rounded = rows.select(*[
@@ -282,5 +277,8 @@ def write_prediction_csv(rows: DataFrame, spark: SparkSession, job: str) -> Data
     ])
     (rounded.repartition("model").write.partitionBy("model").option("header", True)
      .mode("errorifexists").csv(out))
-    models = rows.select("model").distinct()
-    return models.select("model", F.concat(F.lit(f"{out}/model="), F.col("model")).alias("file"))
+    # special characters of a name are escaped in its folder's; listing the files doesn't read them
+    files = spark.read.format("binaryFile").load(f"{out}/*/*.csv").select(F.col("path").alias("file"))
+    folder = F.regexp_extract("file", "/model=([^/]*)/[^/]*$", 1)
+    name = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
+    return files.select(F.nullif(name, F.lit("__HIVE_DEFAULT_PARTITION__")).alias("model"), "file")

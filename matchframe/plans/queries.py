@@ -13,6 +13,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchframe.functions.scalar import confidence_label
 from matchframe.operators import canonical as C
 from matchframe.operators import feed as FD
 from matchframe.operators import cleaning as CL
@@ -475,11 +476,11 @@ def rank_models_on_validation(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- forecasts graded against results
 
 
-def _scores(spark: SparkSession, folder: str) -> DataFrame:
+def _scores(spark: SparkSession, folder: str, issued: bool = False) -> DataFrame:
     probabilities = ["odds_ft_home_team_win_prob", "odds_ft_away_team_win_prob"]
     read = ["match_id", "date", "league", *RESULT, "total_goals", "CTMCL", "IP_OVER", *probabilities]
     clean = M.clean_matches_b(spark, folder, read)
-    return _forecast_scores(read_table(spark, folder, "forecasts"), clean)
+    return _forecast_scores(read_table(spark, folder, "forecasts"), clean, issued)
 
 
 def _grades(spark: SparkSession, folder: str) -> DataFrame:
@@ -533,6 +534,15 @@ def overall_confidence(spark: SparkSession, folder: str) -> DataFrame:
     return _grades(spark, folder).select("forecast_id", "overall_confidence", "overall_confidence_label")
 
 
+def confidence_with_track_record(spark: SparkSession, folder: str) -> DataFrame:
+    """Overall confidence per forecast, lowered by how far off its model had been when it was issued."""
+    scores = G.with_past_error(cut_lineage(_scores(spark, folder, issued=True), "issued_scores"))
+    confidence = G.overall_confidence(G.ou_confidence(), G.ml_confidence(), F.col("past_error"))
+    return scores.select("forecast_id", "past_error", confidence.alias("overall_confidence")).withColumn(
+        "overall_confidence_label", confidence_label(F.col("overall_confidence"))
+    )
+
+
 def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Per model: MAE, RMSE and R² for home, away and total goals."""
     return MT.regression_metrics(_grades(spark, folder))

@@ -309,6 +309,17 @@ REFERENCE_SQL["overall_confidence"] = (
     "FROM graded")
 
 
+REFERENCE_SQL["confidence_with_track_record"] = f"""{BASE_G},
+  issues AS (SELECT g.*, f.issued_at FROM graded g JOIN forecasts f USING (forecast_id)),
+  past AS (SELECT i.forecast_id, i.overall_confidence,
+      (SELECT avg(p.prediction_error) FROM issues p
+       WHERE p.model = i.model AND p.issued_at < p.date AND p.date::DATE < i.issued_at::DATE) AS past_error
+    FROM issues i),
+  lowered AS (SELECT forecast_id, past_error,
+      overall_confidence * coalesce(greatest(0, 1 - past_error / 2), 1) AS overall_confidence FROM past)
+SELECT *, {_label('overall_confidence')} AS overall_confidence_label FROM lowered"""
+
+
 def _r2(p: str, a: str) -> str:
     sse = f"sum(({p} - {a}) * ({p} - {a}))"
     sst = f"(var_pop({a}) * count({a}))"

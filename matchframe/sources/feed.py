@@ -9,8 +9,10 @@ records twice (bag semantics).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import StructType
 
 RECORDS_PER_DOCUMENT = 300
 
@@ -21,15 +23,37 @@ def explode_documents(files: DataFrame, limit: int | None = RECORDS_PER_DOCUMENT
     Where a record repeats a key, its last value counts.
     """
     files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # the parser stops after one value: as an array's only element, a body can't be followed by anything else
-    body = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
-    alone = F.try_variant_get(body, "$[1]", "variant").isNull()
-    data = F.when(alone, F.try_variant_get(body, "$[0].data", "array<variant>"))
+    # the parser stops after one value.  In an array before a mark that no body foresees,
+    # a body can neither end early nor be followed by anything
+    mark = F.xxhash64("body")
+    parsed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = (F.try_variant_get(parsed, "$[1]", "long") == mark) & F.try_variant_get(parsed, "$[2]", "variant").isNull()
+    data = F.when(whole, F.try_variant_get(parsed, "$[0].data", "array<variant>"))
     if limit is not None:
         data = F.slice(data, 1, limit)
-    return files.select(
-        "file_name", "league_id", "fetched_at", F.posexplode(data).alias("pos", "rec")
-    ).select("file_name", "league_id", "fetched_at", F.col("pos").cast("int").alias("pos"), "rec")
+    kept = [c for c in ("file_name", "league_id", "fetched_at", "copy") if c in files.columns]
+    return files.select(*kept, F.posexplode(data).alias("pos", "rec")).withColumn("pos", F.col("pos").cast("int"))
+
+
+def number_copies(files: DataFrame) -> DataFrame:
+    """``files`` with ``copy``: 1 where a document lands for the first time, 2 for its next copy, and so on.
+
+    On a stream the counts are kept as state, so they go on after a restart.
+    """
+    if not files.isStreaming:
+        return files.withColumn("copy", F.row_number().over(Window.partitionBy("file_name").orderBy("fetched_at")).cast("long"))
+
+    def number(_, frames, state):
+        seen = state.get[0] if state.exists else 0
+        for frame in frames:
+            yield frame.assign(copy=range(seen + 1, seen + len(frame) + 1))
+            seen += len(frame)
+        state.update((seen,))
+
+    schema = StructType([*files.schema]).add("copy", "long")
+    return files.groupBy("file_name").applyInPandasWithState(
+        number, schema, "seen long", "append", GroupStateTimeout.NoTimeout
+    )
 
 
 def feed_records(files: DataFrame, limit: int = RECORDS_PER_DOCUMENT) -> DataFrame:

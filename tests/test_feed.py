@@ -10,6 +10,7 @@ from datetime import datetime
 import pytest
 
 from matchframe.operators import feed as FD
+from matchframe.plans.pipeline import ingest_feed
 from matchframe.sources.feed import explode_documents, feed_records
 from matchframe.sources.tables import read_table
 from matchframe.streaming.feed_stream import run_until_caught_up, start_feed_stream
@@ -42,6 +43,14 @@ def test_bad_bodies_yield_no_records(spark):
     assert sorted(r["pos"] for r in out.collect()) == list(range(300))
 
 
+@pytest.mark.parametrize("rest", ["]", "] x", "], [", " x", "}", ', {"data": []}', ', "c": 1', "]]"])
+def test_bodies_with_something_after_them_yield_no_records(spark, rest):
+    # made-up damage: a sound document, and what a broken transfer might leave behind it
+    body = '{"data": [{"id": 4}]}'
+    assert feed_records(_files(spark, [body + rest])).count() == 0
+    assert feed_records(_files(spark, [f" {body}\n"])).count() == 1
+
+
 def _canonical(spark, records):
     body = json.dumps({"success": True, "data": records})
     return FD.canonical_records(explode_documents(_files(spark, [body])), _profiles(spark))
@@ -104,6 +113,23 @@ def test_stream_survives_a_restart(spark, small):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
+def test_landed_copies_get_ids_of_their_own_also_after_a_restart(spark, tmp_path):
+    # made-up documents; the first one lands four times
+    files = _files(spark, [json.dumps({"data": [{"id": i, "status": "complete", "homeGoalCount": 1, "awayGoalCount": 0}] * 2}) for i in (1, 2)])
+    first = files.where("file_name LIKE '%f0.json'")
+    profiles = _profiles(spark)
+    for landed in (files.unionByName(first), first.unionByName(first)):
+        landed.write.mode("append").parquet(f"{tmp_path}/landing")
+        q = start_feed_stream(
+            spark, f"{tmp_path}/landing", f"{tmp_path}/matches", f"{tmp_path}/ck", lambda new: ingest_feed(new, profiles)
+        )
+        run_until_caught_up(q)
+    streamed = spark.read.parquet(f"{tmp_path}/matches")
+    batch = ingest_feed(spark.read.parquet(f"{tmp_path}/landing"), profiles)
+    assert streamed.select("match_id").distinct().count() == streamed.count() == 10
+    assert streamed.exceptAll(batch).count() == 0 == batch.exceptAll(streamed).count()
+
+
 def test_stream_ingest_equals_batch_ingest(spark, small):
     from matchframe.plans import queries as Q
 
