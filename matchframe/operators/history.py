@@ -29,6 +29,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchframe.operators.ordering import in_ranges
 from matchframe.operators.running import Agg, RecentAgg, earlier_totals, last_k_totals
 
 MIN_VENUE_MATCHES = 3
@@ -216,16 +217,25 @@ def head_to_head(matches: DataFrame) -> DataFrame:
     )
 
 
-def league_average_goals(matches: DataFrame, *, default: float = 2.5) -> DataFrame:
-    """Mean total goals of the league's earlier matches, leaving out the latest one."""
-    keyed = matches.select("match_id", "date", "league", "total_goals")
-    tot = earlier_totals(
-        keyed, ["league"], [Agg("league_prior", "count", F.lit(1)), Agg("_sum", "sum", F.col("total_goals"))]
-    )
-    last = last_k_totals(tot, ["league"], "league_prior", 1, [RecentAgg("_last", "sum", F.col("total_goals"))])
+def league_average_goals(matches: DataFrame, *, default: float = 2.5, lag: int = 2) -> DataFrame:
+    """Mean total goals of the league's earlier matches, leaving out the latest one.
+
+    With ``lag`` 1 the latest one counts too.  A league may hold most matches, as those
+    without a league do where it is unknown, so time is cut into slices of about equal
+    numbers of matches.
+    """
+    keyed, _ = in_ranges(matches.select("match_id", "date", "league", "total_goals"))
+    aggs = [Agg("league_prior", "count", F.lit(1)), Agg("_sum", "sum", F.col("total_goals"))]
+    tot = earlier_totals(keyed, ["league"], aggs, chunk="_range")
+    left_out = lag - 1
+    total = F.col("_sum")
+    if left_out:
+        last = RecentAgg("_last", "sum", F.col("total_goals"))
+        tot = last_k_totals(tot, ["league"], "league_prior", left_out, [last], chunk="_range")
+        total = total - F.col("_last")
     n = F.col("league_prior")
-    avg = F.when(n >= 2, (F.col("_sum") - F.col("_last")) / (n - 1)).otherwise(F.lit(default))
-    return last.select("match_id", avg.alias("league_avg_goals"), "league_prior")
+    avg = F.when(n >= lag, total / (n - left_out)).otherwise(F.lit(default))
+    return tot.select("match_id", avg.alias("league_avg_goals"), "league_prior")
 
 
 def stadium_record(matches: DataFrame, *, min_matches: int = MIN_VENUE_MATCHES) -> DataFrame:

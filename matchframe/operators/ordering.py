@@ -1,52 +1,68 @@
 """Row positions in kickoff order, caps and chronological splits.
 
-No operator here sorts the whole table into one task.  Positions are computed
-in two levels: rows are grouped into ORD-monotone chunks (same kickoff, and a
-bucket of ``match_id`` so that even a huge kickoff tie splits), chunk sizes are
-summed into offsets over the (small, calendar-bounded) chunk table, and a
-window inside each chunk adds the local position.  Caps and warm-up skips only
-need a boundary row, found with a distributed top-n (``orderBy().limit(n)``
-runs as a per-partition top-n and a merge of at most n rows per partition).
+No operator here sorts the whole table into one task.  Positions come from ranges
+of about equal size in (kickoff, id) order: rows are numbered inside each range, and
+the sizes of earlier ranges added.  Caps and warm-up skips only need a boundary row,
+found with a distributed top-n (``orderBy().limit(n)`` runs as a per-partition top-n
+and a merge of at most n rows per partition).
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchframe.session import cut_lineage
+
 ORD = ("date", "match_id")
-TIE_BUCKET = 1 << 16
+RANGE_ROWS = 100_000
+DAY = 86_400_000_000  # microseconds
 
 
-def chronological_index(df: DataFrame, *, index_col: str = "idx", tie_bucket: int = TIE_BUCKET) -> DataFrame:
-    """``df`` plus the 0-based position in (date, match_id) order, without gaps.
+def in_ranges(df: DataFrame, *, rows: int = RANGE_ROWS, range_col: str = "_range") -> tuple[DataFrame, list[int]]:
+    """``df`` with the number of its range in (date, match_id) order, and the ranges' sizes.
 
-    Three levels, none of which holds more than a bounded slice in one task:
-    rows are numbered inside (kickoff, id-bucket) chunks; chunk sizes are
-    summed into offsets inside each calendar day; day totals are summed into
-    day offsets over the (calendar-bounded) list of days.
+    Ranges hold about ``rows`` rows each, however dense a day or a kickoff is and
+    whatever the ids look like.  Only their bounds and the calendar's days pass through
+    the driver; a row finds its range among the few bounds of its day.
     """
-    chunked = df.withColumn("_tb", F.floor(F.col("match_id") / F.lit(tie_bucket)).cast("long")).withColumn(
-        "_day", F.to_date("date")
-    )
-    sizes = chunked.groupBy("_day", "date", "_tb").agg(F.count(F.lit(1)).alias("_n"))
-    in_day = Window.partitionBy("_day").orderBy("date", "_tb").rowsBetween(Window.unboundedPreceding, -1)
-    chunk_off = sizes.select("_day", "date", "_tb", "_n", F.coalesce(F.sum("_n").over(in_day), F.lit(0)).alias("_coff"))
-    days = sizes.groupBy("_day").agg(F.sum("_n").alias("_dn"))
-    over_days = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    day_off = days.select(F.col("_day").alias("_oday"), F.coalesce(F.sum("_dn").over(over_days), F.lit(0)).alias("_doff"))
-    offsets = chunk_off.join(day_off, chunk_off["_day"].eqNullSafe(day_off["_oday"]), "left").select(
-        F.col("date").alias("_odate"), F.col("_tb").alias("_otb"), (F.col("_doff") + F.col("_coff")).alias("_off")
+    moment = F.coalesce(F.unix_micros("date"), F.lit(-(1 << 62)))
+    keys = cut_lineage(df.select(moment.alias("moment"), "match_id"), "kickoffs")
+    n = -(-keys.count() // rows) or 1
+    bounds = (
+        keys.repartitionByRange(n, "moment", "match_id")
+        .groupBy(F.spark_partition_id())
+        .agg(F.max(F.struct("moment", "match_id")).alias("last"), F.count("*").alias("size"))
     )
-    local = chunked.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("date", "_tb").orderBy("match_id")) - 1
+    found = sorted((*row["last"], row["size"]) for row in bounds.collect())
+    upper = [bound[:2] for bound in found[:-1]]
+    day = lambda micros: F.floor(micros / DAY).cast("long")
+    days = []
+    for (number,) in keys.select(day(F.col("moment"))).distinct().collect():
+        first, after = (bisect_left(upper, (d * DAY,)) for d in (number, number + 1))
+        days.append((number, first, upper[first:after]))
+    bounds_by_day = df.sparkSession.createDataFrame(
+        days, "_day long, _first int, _upper array<struct<moment: long, match_id: long>>"
     )
-    joined = local.join(
-        offsets, local["date"].eqNullSafe(offsets["_odate"]) & (local["_tb"] == offsets["_otb"]), "left"
+    key = F.struct(moment.alias("moment"), F.col("match_id").cast("long").alias("match_id"))
+    ranged = df.withColumn("_day", day(moment)).join(F.broadcast(bounds_by_day), "_day")
+    place = F.col("_first") + F.size(F.filter("_upper", lambda bound: bound < key))
+    return ranged.select(*df.columns, place.alias(range_col)), [size for *_, size in found]
+
+
+def chronological_index(df: DataFrame, *, index_col: str = "idx", rows: int = RANGE_ROWS) -> DataFrame:
+    """``df`` plus the 0-based position in (date, match_id) order, without gaps."""
+    ranged, sizes = in_ranges(df, rows=rows)
+    starts = df.sparkSession.createDataFrame(
+        [(i, start) for i, start in enumerate(accumulate(sizes[:-1], initial=0))], "_range int, _start long"
     )
-    return joined.select(*df.columns, (F.col("_off") + F.col("_local")).cast("long").alias(index_col))
+    inside = F.row_number().over(Window.partitionBy("_range").orderBy(*ORD)) - 1
+    numbered = ranged.withColumn("_inside", inside).join(F.broadcast(starts), "_range")
+    return numbered.select(*df.columns, (F.col("_start") + F.col("_inside")).cast("long").alias(index_col))
 
 
 def first_rows(df: DataFrame, n: int, order_col: str) -> DataFrame:

@@ -41,7 +41,10 @@ class Agg:
     expr: Column
 
 
-def _chunk(time_col: str, chunk_days: int) -> Column:
+def _chunk(time_col: str, chunk_days: int, chunk: str | None) -> Column:
+    """The time slice of a row: its calendar days, or a column that numbers slices in the rows' order."""
+    if chunk is not None:
+        return F.col(chunk).cast("long")
     return F.floor(F.unix_seconds(F.col(time_col)) / F.lit(chunk_days * 86400)).cast("long")
 
 
@@ -61,16 +64,18 @@ def earlier_totals(
     order: Sequence[str] = ORD,
     time_col: str = "date",
     chunk_days: int = DEFAULT_CHUNK_DAYS,
+    chunk: str | None = None,
 ) -> DataFrame:
     """``df`` plus one column per ``Agg`` over the earlier rows (in ``order``) with equal ``keys``.
 
     count starts at 0; sum and max are NULL when no earlier value exists.
     Keys compare null-safely (NULL is a key like any other; mask afterwards if
-    NULL should mean "no history").
+    NULL should mean "no history").  Slices span ``chunk_days``, or are those that
+    the column ``chunk`` numbers.
     """
     base_cols = df.columns
     vals = [a.expr.alias(f"_v{i}") for i, a in enumerate(aggs)]
-    d = df.select("*", _chunk(time_col, chunk_days).alias("_chunk"), *vals)
+    d = df.select("*", _chunk(time_col, chunk_days, chunk).alias("_chunk"), *vals)
     slice_cols = [*keys, "_chunk"]
 
     w_local = Window.partitionBy(*slice_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -152,6 +157,7 @@ def last_k_totals(
     *,
     time_col: str = "date",
     chunk_days: int = DEFAULT_CHUNK_DAYS,
+    chunk: str | None = None,
 ) -> DataFrame:
     """``df`` plus aggregates over the last ``k`` earlier rows of each key.
 
@@ -166,7 +172,7 @@ def last_k_totals(
     slice_cols = [*keys, "_chunk"]
     # rows that don't count share the position of the next one that does, and leave no entry
     frame = Window.partitionBy(*slice_cols).orderBy(rank_col).rangeBetween(-k, -1)
-    rows = df.select("*", _chunk(time_col, chunk_days).alias("_chunk"), own.alias("_own"))
+    rows = df.select("*", _chunk(time_col, chunk_days, chunk).alias("_chunk"), own.alias("_own"))
     rows = rows.withColumn("_before", F.collect_list("_own").over(frame))
 
     latest = F.filter(F.concat("_before", F.array("_own")), lambda r: r["rank"] > F.col(rank_col) - k)

@@ -1,15 +1,19 @@
-"""Aggregates over the last earlier rows against a plain loop."""
+"""Aggregates over earlier rows, positions and medians against plain loops."""
 
 from __future__ import annotations
 
 import random
+import statistics
 from collections import defaultdict
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from matchframe.operators.history import league_average_goals
+from matchframe.operators.ordering import chronological_index, in_ranges
 from matchframe.operators.running import Agg, RecentAgg, earlier_totals, last_k_totals
+from matchframe.operators.stats import exact_median
 
 
 @pytest.mark.parametrize("k, chunk_days", [(5, 91), (3, 1), (1, 2)])
@@ -48,3 +52,52 @@ def test_no_row_is_copied(spark):
     df = spark.range(10).selectExpr("id AS match_id", "timestamp '2020-01-01' AS date", "1 AS team", "id AS rank")
     out = last_k_totals(df, ["team"], "rank", 5, [RecentAgg("n", "rows")])
     assert "Generate" not in out._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("hashed", [False, True])
+def test_positions_in_ranges(spark, hashed):
+    deal = random.Random(1)
+    start = datetime(2020, 1, 1)
+    # a third of all matches kick off at the same moment
+    rows = [(start + timedelta(hours=deal.choice([0, 7, deal.randint(0, 3000)])), deal.getrandbits(63) - (1 << 62) if hashed else i) for i in range(3000)]
+    rows.append((None, 5_000_000))
+    df = spark.createDataFrame(rows, "date timestamp, match_id long")
+    found = sorted(chronological_index(df, rows=100).collect(), key=lambda r: r.idx)
+    assert [r.idx for r in found] == list(range(len(rows)))
+    assert [(r.date, r.match_id) for r in found] == sorted(rows, key=lambda r: (r[0] is not None, r[0] or start, r[1]))
+    ranged, sizes = in_ranges(df, rows=100)
+    counts = dict(ranged.groupBy("_range").count().collect())
+    assert [counts[i] for i in range(len(sizes))] == sizes and max(sizes) < 300
+    assert chronological_index(df.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("bins, few", [(512, 20_000), (4, 10), (3, 0)])
+def test_exact_medians(spark, bins, few):
+    deal = random.Random(2)
+    groups = {
+        "even": [deal.random() for _ in range(400)],
+        "odd": [deal.gauss(0, 1e6) for _ in range(301)],
+        "ties": [1.0] * 200 + [2.0] * 200,
+        "one": [7.0],
+        None: [deal.choice([-1e308, 0.5, 1e308]) for _ in range(50)],
+    }
+    rows = [(g, v) for g, values in groups.items() for v in [*values, None]]
+    df = spark.createDataFrame(rows, "kind string, v double")
+    found = dict(map(tuple, exact_median(df, ["kind"], "v", bins=bins, few=few).collect()))
+    assert found == {g: statistics.median(values) for g, values in groups.items()}
+    assert exact_median(df, [], "v", bins=bins, few=few).first().median == statistics.median(v for _, v in rows if v is not None)
+    assert exact_median(df.limit(0), ["kind"], "v").count() == 0
+
+
+@pytest.mark.parametrize("lag", [1, 2, 3])
+def test_league_average_leaves_out_the_latest_matches(spark, lag):
+    deal = random.Random(lag)
+    start = datetime(2020, 1, 1)
+    rows = [(i, start + timedelta(hours=deal.randint(0, 900)), deal.choice(["a", None]), float(deal.randint(0, 6))) for i in range(80)]
+    df = spark.createDataFrame(rows, "match_id long, date timestamp, league string, total_goals double")
+    expected, seen = {}, defaultdict(list)
+    for match_id, _, league, goals in sorted(rows, key=lambda r: (r[1], r[0])):
+        counted = seen[league][: len(seen[league]) - lag + 1]
+        expected[match_id] = statistics.fmean(counted) if len(seen[league]) >= lag else 2.5
+        seen[league].append(goals)
+    assert {r.match_id: r.league_avg_goals for r in league_average_goals(df, lag=lag).collect()} == pytest.approx(expected)
