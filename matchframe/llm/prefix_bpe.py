@@ -164,8 +164,6 @@ class WordBPE:
         marks = sorted(map(regex.escape, added), key=len, reverse=True)
         self.marks = regex.compile(f"({'|'.join(marks)})") if marks else None
         self.space = regex.compile(r"\s")
-        names = {i: t for t, i in (vocabulary | added).items()}
-        self.names = pa.array([names.get(i) for i in range(max(names) + 1)], pa.large_string())
         self.known, self.older = dict(self.added), {}
         self.size = 0
 
@@ -316,6 +314,15 @@ def load(path: str) -> WordBPE:
     return WordBPE(path)
 
 
+@lru_cache(1)
+def token_names(path: str) -> pa.Array:
+    """The tokens' letters by id, null for ids that no token has."""
+    with open(path, encoding="utf-8") as file:
+        settings = json.load(file)
+    names = {i: t for t, i in settings["model"]["vocab"].items()} | {t["id"]: t["content"] for t in settings["added_tokens"]}
+    return pa.array([names.get(i) for i in range(max(names) + 1)], pa.large_string())
+
+
 def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``docs`` (``text`` and any other columns) with ``ids``, the tokens of each whole text.
 
@@ -351,7 +358,7 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     encoded = encoded.drop("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = load(tokenizer).names
+        names = token_names(tokenizer)
         for batch in batches:
             lists = batch.column("ids")
             ids = lists.flatten()
