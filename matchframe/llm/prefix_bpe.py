@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 from tokenizers import Tokenizer
 
-REMEMBERED = 48 << 20  # bytes of words and ids after which a task forgets those that it no longer meets
+REMEMBERED = 24 << 20  # bytes of words and ids after which a task forgets those that it no longer meets
 PIECE = 1 << 16  # characters of a text that are split into words at a time
 END = 256  # added to the last byte of a word
 LETTERS = 2 * END
