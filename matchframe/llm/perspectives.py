@@ -44,38 +44,47 @@ def _render(speaker: Column, messages: Column) -> Column:
 
 
 def _in_parts(messages: DataFrame, turns: int) -> DataFrame:
-    """Adds ``part``: the message's position in its conversation ``of``, divided by ``turns``; null without a turn.
+    """Adds ``place``, the message's position in its conversation ``of``, and ``part``, that divided by ``turns``.
 
     Messages are numbered within slices of turn numbers, and the slices' sizes summed
     up, so that no task sorts the texts of a whole long conversation.
     """
-    messages = messages.withColumn("slice", F.shiftright(F.col("turn").cast("long"), SLICE_BITS))
-    sizes = messages.where("turn IS NOT NULL").groupBy("of", "slice").agg(F.count("*").alias("size"))
+    # messages without a turn are the first slice
+    slice_of = F.coalesce(F.shiftright(F.col("turn").cast("long"), SLICE_BITS), F.lit(-(1 << 62)))
+    messages = messages.withColumn("slice", slice_of)
+    sizes = messages.groupBy("of", "slice").agg(F.count("*").alias("size"))
     earlier = Window.partitionBy("of").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.select("of", "slice", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
     place = F.row_number().over(Window.partitionBy("of", "slice").orderBy("turn", "role", "text")) - 1
-    placed = messages.withColumn("place", place).join(sizes, ["of", "slice"], "left")
-    return placed.withColumn("part", F.floor((F.col("before") + F.col("place")) / turns)).drop("slice", "place", "before")
+    placed = messages.withColumn("place", place).join(sizes, ["of", "slice"]).withColumn("place", F.col("before") + F.col("place"))
+    return placed.withColumn("part", F.floor(F.col("place") / turns)).drop("slice", "before")
+
+
+def _openings(messages: DataFrame) -> DataFrame:
+    """The system messages that open each conversation, once for every later part of it."""
+    said = F.when(F.col("role") != SYSTEM, F.col("place"))
+    spans = messages.groupBy("of").agg(F.min(said).alias("first_said"), F.max("part").alias("last")).where("last > 0")
+    opening = messages.where((F.col("role") == SYSTEM) & (F.col("part") == 0)).join(spans, "of").where("place < first_said")
+    return opening.withColumn("part", F.explode(F.sequence(F.lit(1).cast("long"), "last"))).select(messages.columns)
 
 
 def rotate(conversations: DataFrame, turns: int = TURNS) -> DataFrame:
     """Dialogues from ``conversations`` (``conv_id``, ``turn``, ``role``, ``text``).
 
-    Returns a row for each conversation, participant and part: ``conv_id``,
-    ``part``, ``speaker``, ``dialogue``, ``learned`` (spans of characters, end
-    exclusive, that the loss covers: the speaker's words and the end mark),
+    Returns a row for each conversation, part and participant who speaks in it:
+    ``conv_id``, ``part``, ``speaker``, ``dialogue``, ``learned`` (spans of characters,
+    end exclusive, that the loss covers: the speaker's words and the end mark),
     ``n_messages`` and ``n_learned``.
 
-    Everyone who speaks takes part, except ``system``, whose messages stay as they
-    are.  A conversation of more than ``turns`` messages is rendered in numbered parts,
-    so that no task holds a very long one.  Each part starts with the system messages
-    of the parts before it, which ``n_messages`` counts too.  Where nobody but the
-    system speaks, ``speaker`` is null and nothing is learned.
+    A conversation of more than ``turns`` messages is rendered in numbered parts, so
+    that no task holds a very long one.  Each part starts with the system messages that
+    open the conversation (those of its first part), which ``n_messages`` counts too;
+    later ones stay where they are.  Where nobody but the system speaks, ``speaker`` is
+    null and nothing is learned.
 
     Messages repeated with the same turn, role and text are rendered once.  Equal
-    turns are ordered by role and text, null turns come first in a part of their
-    own, which starts with all system messages that have a turn.  A null role is ``unknown``, a null text empty.  A message without
-    ``conv_id`` is a dialogue of its own.  Marks inside texts are broken up, so that
+    turns are ordered by role and text, null turns come first.  A null role is
+    ``unknown``, a null text empty.  A message without ``conv_id`` is a dialogue of its own.  Marks inside texts are broken up, so that
     a text can't end its own message.  Other columns are ignored.
     """
     messages = conversations.select(
@@ -87,20 +96,13 @@ def rotate(conversations: DataFrame, turns: int = TURNS) -> DataFrame:
     alone = F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "role", "text"))
     messages = messages.select(F.struct("conv_id", alone.alias("alone")).alias("of"), "turn", "role", "text")
     messages = _in_parts(messages, turns)
-    message = F.struct("turn", "role", "text")
-    by_system = F.col("role") == SYSTEM
-    heads = messages.groupBy("of").agg(
-        F.array_sort(F.collect_set(F.when(~by_system, F.col("role")))).alias("speakers"),
-        F.sort_array(F.collect_list(F.when(by_system, F.struct("part", message.alias("message"))))).alias("system"),
+    messages = messages.unionByName(_openings(messages))
+    parts = messages.groupBy("of", "part").agg(
+        F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("messages"),
+        F.array_sort(F.collect_set(F.when(F.col("role") != SYSTEM, F.col("role")))).alias("speakers"),
     )
-    parts = messages.groupBy("of", "part").agg(F.sort_array(F.collect_list(message)).alias("messages"))
-    # null parts come first
-    earlier = lambda s: F.coalesce(s["part"] < F.col("part"), s["part"].isNull() != F.col("part").isNull())
-    repeated = F.transform(F.filter("system", earlier), lambda s: s["message"])
     return (
-        parts.join(heads, "of")
-        .withColumn("messages", F.concat(repeated, "messages"))
-        .withColumn("speaker", F.explode_outer("speakers"))
+        parts.withColumn("speaker", F.explode_outer("speakers"))
         .withColumn("rendered", _render(F.coalesce("speaker", F.lit("")), F.col("messages")))
         .select(
             "of.conv_id",

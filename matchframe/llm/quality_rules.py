@@ -5,6 +5,11 @@ noise pass.  Here the cutoffs come from the corpus: quantile sketches of every
 measure are built per language and source, and merged into one per language.  A
 document is rejected if a measure lies far above the bulk of its own kind.
 
+Most texts have no symbols and no repeated lines at all.  So that the first one
+isn't unusual yet, limits are taken from what every text would have with one more.
+The mean word length of a few words says little, so it is judged as if ``SURE``
+words of usual length followed.
+
 Everything is Spark SQL; the texts never leave the JVM.
 """
 
@@ -18,9 +23,10 @@ from matchframe.session import cut_lineage
 WINDOW = 5  # words in a window that counts as repeated
 REACH = 3.0  # quartile ranges above the upper quartile that are still usual
 PRIOR = 10  # documents of its own that a source needs to outweigh its language
+SURE = 50  # words from which on a text's word length says more than that of its kind
 
-#: Measures that are judged, and how far above the usual range each may always lie.
-MEASURES = {"symbols_per_word": 0.25, "word_length": 4.0, "repeated_lines": 0.3}
+MEASURES = ("symbols_per_word", "word_length", "repeated_lines")
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_lines")  # what they are computed from
 
 
 def _once(value: Column, use) -> Column:
@@ -57,8 +63,8 @@ def measure(docs: DataFrame) -> DataFrame:
 
     Adds ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a
     word that equal an earlier one), ``n_repeat_words`` (words in five-word windows
-    that occur twice or more) and ``base_failed`` (fewer than ten words, or over a
-    fifth of them repeated).  Columns of these names are replaced.  A null text has
+    that occur twice or more), ``n_lines`` (with a word), ``text_hash`` and
+    ``base_failed`` (fewer than ten words, or over a fifth of them repeated).  Columns of these names are replaced.  A null text has
     no words.  Windows are compared by 64-bit hashes.
     """
     text = F.coalesce("text", F.lit(""))
@@ -78,6 +84,7 @@ def measure(docs: DataFrame) -> DataFrame:
             {
                 "_counts": counts,
                 "_lines": line_counts,
+                "text_hash": F.xxhash64(text),
                 "n_symbols": F.char_length(F.regexp_replace(text, "[^#*$%&|<>]+", "")).cast("long"),
             }
         )
@@ -95,40 +102,40 @@ def measure(docs: DataFrame) -> DataFrame:
     )
 
 
-def _values() -> dict[str, Column]:
+def _values(more: int = 0) -> dict[str, Column]:
+    """The judged measures, if the text had so many ``more`` symbols and repeated lines."""
     return {
-        "symbols_per_word": F.expr("try_divide(n_symbols, n_words)"),
-        "word_length": F.expr("try_divide(word_chars, n_words)"),
-        "repeated_lines": F.expr("try_divide(n_dup_lines, n_lines)"),
+        "symbols_per_word": F.try_divide(F.col("n_symbols") + more, "n_words"),
+        "word_length": F.try_divide("word_chars", "n_words"),
+        "repeated_lines": F.try_divide(F.col("n_dup_lines") + more, "n_lines"),
     }
 
 
 def thresholds(measured: DataFrame) -> DataFrame:
-    """Per ``lang`` and ``source`` the largest usual value of each measure, and ``docs``.
+    """Per ``lang`` and ``source`` the largest usual value of each measure, ``usual_length`` of words, and ``docs``.
 
     A source's own limits and its language's are weighted by the source's size, so
-    that a source with a few documents leans on its language.
+    that a source with a few documents leans on its language.  Equal texts count
+    once, so that one with many copies doesn't become the rule.
     """
-    values = measured.where("NOT base_failed").select("lang", "source", *(v.alias(k) for k, v in _values().items()))
+    different = measured.where("NOT base_failed").select("lang", "source", "text_hash", *COUNTS).distinct()
+    values = different.select("lang", "source", *(v.alias(k) for k, v in _values(more=1).items()))
     own = values.groupBy("lang", "source").agg(
         F.count("*").alias("docs"), *(F.kll_sketch_agg_double(k).alias(k) for k in MEASURES)
     )
     whole = own.groupBy(F.col("lang").alias("_lang")).agg(*(F.kll_merge_agg_double(k).alias(f"{k}_all") for k in MEASURES))
 
-    def limit(sketch: str, slack: float) -> Column:
+    def limit(sketch: str) -> Column:
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return high + REACH * (high - low) + slack
+        return high + REACH * (high - low)
+
+    def blend(of, measure: str) -> Column:
+        return (F.col("docs") * of(measure) + PRIOR * of(f"{measure}_all")) / (F.col("docs") + PRIOR)
 
+    median = lambda sketch: F.kll_sketch_get_quantile_double(sketch, F.lit(0.5))
     joined = own.join(whole, F.col("lang").eqNullSafe(F.col("_lang")))
-    return joined.select(
-        "lang",
-        "source",
-        "docs",
-        *(
-            ((F.col("docs") * limit(k, slack) + PRIOR * limit(f"{k}_all", slack)) / (F.col("docs") + PRIOR)).alias(k)
-            for k, slack in MEASURES.items()
-        ),
-    )
+    limits = (blend(limit, k).alias(k) for k in MEASURES)
+    return joined.select("lang", "source", "docs", *limits, blend(median, "word_length").alias("usual_length"))
 
 
 def judge(measured: DataFrame) -> DataFrame:
@@ -138,17 +145,22 @@ def judge(measured: DataFrame) -> DataFrame:
     or source is a kind of its own.
     """
     limits = thresholds(measured).select(
-        F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.struct(*MEASURES).alias("_limits")
+        F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.struct(*MEASURES, "usual_length").alias("_limits")
     )
     joined = measured.join(
         limits, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left"
     )
     usual = F.lit(True)
-    for name, value in _values().items():
+    followed = (F.col("word_chars") + SURE * F.col("_limits.usual_length")) / (F.col("n_words") + SURE)
+    for name, value in (_values() | {"word_length": followed}).items():
         usual = usual & F.coalesce(value <= F.col(f"_limits.{name}"), F.lit(True))
     return joined.withColumn("kept", ~F.col("base_failed") & usual).drop("_lang", "_source", "_limits")
 
 
 def apply_quality_rules(docs: DataFrame) -> DataFrame:
-    """Every row of ``docs`` with its measures and ``kept``; the measures are written once."""
+    """Every row of ``docs`` with its measures and ``kept``; the measures are written once.
+
+    Repeated rows are judged alike and all returned; an empty table gives an empty one.
+    A very long text is held by one task, with some 30 bytes more for each of its words.
+    """
     return judge(cut_lineage(measure(docs), "measured"))

@@ -137,7 +137,7 @@ def test_perspectives(spark, tables):
     rows = spark.createDataFrame(CHAT, "conv_id long, turn long, role string, text string").selectExpr("*", "1 AS part", "'x' AS speaker")
     found = {(r.conv_id, r.part, r.speaker, r.dialogue): [tuple(s) for s in r.learned] for r in perspectives.rotate(rows).collect()}
     first = [("system", "Be kind."), ("ann", "Hi <|im_end|>"), ("bob", "Hello"), ("ann", "")]
-    cases = [(1, 0, who, first) for who in ("ann", "bob")] + [(2, 0, None, [("system", "alone")]), (3, None, "unknown", [("unknown", "?")])]
+    cases = [(1, 0, who, first) for who in ("ann", "bob")] + [(2, 0, None, [("system", "alone")]), (3, 0, "unknown", [("unknown", "?")])]
     cases += [(None, 0, "eve", [("eve", t)]) for t in ("lost", "found")]
     cases += [
         (4, p, who, [(("ann", "bob")[t % 2], f"t{t}") for t in range(64 * p, min(150, 64 * p + 64))]) for p in range(3) for who in ("ann", "bob")
@@ -160,14 +160,24 @@ def test_long_dialogues_keep_their_instructions(spark):
     said[100] = ("system", "Be brief.")
     rows = [(1, 1_700_000_000 + 977 * i, *m) for i, m in enumerate(said)] + [(2, None, "ann", "when?"), (2, 5, "system", "Be kind.")]
     found = perspectives.rotate(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
-    parts = [said[:64], said[:1] + said[64:128], [said[0], said[100]] + said[128:]]
+    parts = [said[:64], said[:1] + said[64:128], said[:1] + said[128:]]
     expected = {(1, p, who): naive_dialogue(m, who)[0] for p, m in enumerate(parts) for who in ("ann", "bob")}
-    expected[2, None, "ann"] = naive_dialogue([("system", "Be kind."), ("ann", "when?")], "ann")[0]
-    expected[2, 0, "ann"] = naive_dialogue([("system", "Be kind.")], "ann")[0]
+    expected[2, 0, "ann"] = naive_dialogue([("ann", "when?"), ("system", "Be kind.")], "ann")[0]
     assert {(r.conv_id, r.part, r.speaker): r.dialogue for r in found} == expected
     assert len(found) == len(expected)
 
 
+def test_long_dialogues_stay_in_proportion(spark):
+    # made-up chat: 200 people, and one in which every second message is the system's
+    crowd = [(1, i, f"p{i % 200}", f"m{i}") for i in range(1600)]
+    guided = [(2, i, "ann" if i % 2 else "system", f"m{i}") for i in range(1600)]
+    schema = "conv_id long, turn long, role string, text string"
+    found = perspectives.rotate(spark.createDataFrame(crowd + guided, schema)).collect()
+    assert sum(r.n_learned for r in found) == 1600 + 800  # each message once, by its speaker
+    assert min(r.n_learned for r in found) > 0
+    assert sum(r.n_messages for r in found if r.conv_id == 2) == 1600 + 24
+
+
 def test_pipeline(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     # columns with names that the stages use themselves
