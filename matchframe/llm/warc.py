@@ -7,6 +7,7 @@ Pages with equal contents are stored once; the others revisit that record.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import struct
@@ -66,36 +67,57 @@ def record(page: dict, date: str) -> bytes:
 def _headers(data: bytes, first: bytes) -> tuple[dict[str, str], bytes]:
     head, _, rest = data.partition(b"\r\n\r\n")
     line, *fields = head.split(b"\r\n")
-    if not line.startswith(first):
+    if not re.match(first, line):
         raise ValueError(f"a record starts with {line[:40]!r}")
-    return {k.decode().lower(): v.strip().decode() for k, _, v in (f.partition(b":") for f in fields)}, rest
+    text = lambda b: b.strip().decode(errors="replace")
+    return {text(k).lower(): text(v) for k, _, v in (f.partition(b":") for f in fields)}, rest
 
 
-def parse(data: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
-    """WARC headers, HTTP headers and payload of one record; raises ValueError if lengths or digest disagree."""
-    warc, rest = _headers(data, b"WARC/1.1")
+def _has_digest(payload: bytes, digest: str) -> bool:
+    """Whether ``digest`` is that of the payload; one of an unknown kind can't be told and passes."""
+    kind, _, value = digest.partition(":")
+    if kind.lower() == "sha256":
+        return value.lower() == hashlib.sha256(payload).hexdigest()
+    if kind.lower() == "sha1" and len(value) == 32:
+        return value.upper() == base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    return True
+
+
+def parse(data: bytes) -> tuple[dict[str, str], dict[str, str], bytes] | None:
+    """WARC headers, HTTP headers and payload of a page's record; None for records of other types.
+
+    Raises ValueError if lengths or digest disagree.  A response without an HTTP length
+    or a digest isn't checked for it, nor is one that was cut or sent in chunks.
+    """
+    warc, rest = _headers(data, rb"WARC/1\.[01]$")
     length = int(warc["content-length"])
     if rest[length:] != b"\r\n\r\n":
         raise ValueError(f"{warc.get('warc-record-id')}: the block doesn't end after {length} bytes")
-    http, payload = _headers(rest[:length], b"HTTP/1.1")
-    if warc["warc-type"] == "response":
-        if len(payload) != int(http["content-length"]):
+    kind = warc["warc-type"]
+    if kind not in ("response", "revisit") or (length and not warc.get("content-type", "").startswith("application/http")):
+        return None
+    http, payload = _headers(rest[:length], rb"HTTP/\d") if length else ({}, b"")
+    if kind == "response" and "warc-truncated" not in warc and "transfer-encoding" not in http:
+        if len(payload) != int(http.get("content-length", len(payload))):
             raise ValueError(f"{warc['warc-record-id']}: {len(payload)} bytes of payload, not {http['content-length']}")
-        if f"sha256:{hashlib.sha256(payload).hexdigest()}" != warc["warc-payload-digest"]:
+        if not _has_digest(payload, warc.get("warc-payload-digest", "")):
             raise ValueError(f"{warc['warc-record-id']}: the payload has another digest")
     return warc, http, payload
 
 
 def read_archive(file) -> Iterator[bytes]:
-    """The records of an archive, one at a time."""
-    magic, length = struct.unpack("<II", file.read(8))
-    if magic != DICTIONARY_MAGIC:
-        raise ValueError("the archive doesn't start with a dictionary frame")
-    raw = file.read(length)
-    if raw.startswith(ZSTD_MAGIC):
-        raw = zstd.ZstdDecompressor().decompress(raw)
-    reader = zstd.ZstdDecompressor(dict_data=zstd.ZstdCompressionDict(raw))
-    rest = b""
+    """The records of an archive, one at a time.  One that starts with a record has no dictionary."""
+    rest = file.read(8)
+    if rest.startswith(ZSTD_MAGIC):
+        reader = zstd.ZstdDecompressor()
+    else:
+        magic, length = struct.unpack("<II", rest)
+        if magic != DICTIONARY_MAGIC:
+            raise ValueError("the archive doesn't start with a dictionary frame")
+        raw, rest = file.read(length), b""
+        if raw.startswith(ZSTD_MAGIC):
+            raw = zstd.ZstdDecompressor().decompress(raw)
+        reader = zstd.ZstdDecompressor(dict_data=zstd.ZstdCompressionDict(raw))
     while rest := rest or file.read(CHUNK):
         frame, parts = reader.decompressobj(), []
         while not frame.eof:
@@ -160,24 +182,30 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
 
 
 def read_records(archives: DataFrame) -> DataFrame:
-    """Every record of the archives at ``path``, checked: one row each, in any order.
+    """Every page's record of the archives at ``path``, checked: one row each, in any order.
 
     Returns ``page_id``, ``url``, ``payload_bytes`` and ``payload_digest`` (of the
     full payload, also for a revisit), ``record_type``, ``refers_to`` and ``html``
     (null for a revisit).  A damaged record ends the job with an error.
+
+    Archives from elsewhere are read too: records of other types are left out, ids that
+    aren't those of pages are null, and so are a revisit's length and digest if the
+    record doesn't state them.  Bytes that aren't UTF-8 are replaced in ``html``.
     """
 
     def page(urn: str | None) -> int | None:
-        digits = (urn or "").removeprefix("<urn:page:").removesuffix(">")
-        return int(digits) if digits else None
-
-    def row(data: bytes) -> tuple:
-        warc, http, payload = parse(data)
-        kind, digest = warc["warc-type"], warc["warc-payload-digest"].removeprefix("sha256:")
-        html = payload.decode() if kind == "response" else None
+        found = re.fullmatch(r"<urn:page:(-?\d+)>", urn or "")
+        return int(found[1]) if found else None
+
+    def row(warc: dict[str, str], http: dict[str, str], payload: bytes) -> tuple:
+        if warc["warc-type"] == "response":
+            size, digest, html = len(payload), hashlib.sha256(payload).hexdigest(), payload.decode(errors="replace")
+        else:
+            stated = re.fullmatch("sha256:(.*)", warc.get("warc-payload-digest", ""))
+            size, digest, html = http.get("content-length"), stated and stated[1], None
         return (
-            page(warc["warc-record-id"]), warc["warc-target-uri"], int(http["content-length"]), digest, kind,
-            page(warc.get("warc-refers-to")), html,
+            page(warc.get("warc-record-id")), warc.get("warc-target-uri"), None if size is None else int(size), digest,
+            warc["warc-type"], page(warc.get("warc-refers-to")), html,
         )
 
     fields = [("page_id", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string())]
@@ -193,8 +221,9 @@ def read_records(archives: DataFrame) -> DataFrame:
                 with store.open_input_stream(name, compression=None) as file:
                     rows, size = [], 0
                     for data in read_archive(file):
-                        rows.append(row(data))
-                        size += len(data)
+                        if found := parse(data):
+                            rows.append(row(*found))
+                            size += len(data)
                         if size > 4 << 20:
                             yield batch(rows)
                             rows, size = [], 0

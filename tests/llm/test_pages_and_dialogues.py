@@ -5,6 +5,7 @@ All URLs, pages and chat turns in this file are made up for the tests.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import io
 import re
@@ -106,6 +107,35 @@ def test_damaged_archives_are_refused(spark):
     assert zstandard.get_frame_parameters(data[8 + int.from_bytes(data[4:8], "little") :]).has_checksum is False
 
 
+def test_archives_from_elsewhere(spark):
+    # made-up records as other writers store them
+    def record(version, kind, content, block, *more):
+        head = [f"WARC/{version}", f"WARC-Type: {kind}", "WARC-Record-ID: <urn:uuid:0>", "WARC-Target-URI: http://a/", *more]
+        return "\r\n".join([*head, f"Content-Type: {content}", f"Content-Length: {len(block)}", "", ""]).encode() + block + b"\r\n\r\n"
+
+    http = "application/http; msgtype=response"
+    sha1 = "WARC-Payload-Digest: sha1:" + base64.b32encode(hashlib.sha1(b"caf\xe9").digest()).decode()
+    records = [
+        record("1.0", "warcinfo", "application/warc-fields", b"software: x"),
+        record("1.0", "response", http, b"HTTP/1.0 200 OK\r\nServer: x\r\n\r\ncaf\xe9", sha1),
+        record("1.1", "request", "application/http; msgtype=request", b"GET / HTTP/1.1\r\n\r\n"),
+        record("1.0", "response", "text/dns", b"a. 1 IN A 0.0.0.0"),
+        record("1.1", "revisit", http, b"HTTP/1.1 200 OK\r\n\r\n", sha1),
+    ]
+    with pytest.raises(ValueError, match="digest"):
+        warc.parse(records[1].replace(b"caf", b"cat"))
+    folder = run_dir(spark, "warc-test")
+    store, base = warc._store(folder)
+    store.create_dir(base)
+    with store.open_output_stream(f"{base}/other.warc.zst", compression=None) as out:
+        out.write(b"".join(zstandard.compress(r) for r in records))
+    found = warc.read_records(spark.createDataFrame([(f"{folder}/other.warc.zst",)], "path string")).collect()
+    digest = hashlib.sha256(b"caf\xe9").hexdigest()
+    assert [tuple(r) for r in found] == [
+        (None, "http://a/", 4, digest, "response", None, "caf\ufffd"), (None, "http://a/", None, None, "revisit", None, None),
+    ]
+
+
 def test_globs_fit_hosts_without_a_path(spark):
     urls = ["http://casino.net", "http://casino.net/", "http://ads.shop.org?x=1", "http://good.org", "http://shop.com", "no url", None]
     rows = spark.createDataFrame([*enumerate(urls)], "page_id long, url string")
