@@ -7,6 +7,25 @@ from pyspark.sql import DataFrame, functions as F
 from matchframe.session import cut_lineage
 
 
+BUSY = 1_000  # links from which on a node's may be dealt over all tasks
+MOST_BUSY = 10_000  # in how many parts all links are cut to tell which nodes are that busy
+
+
+def _with_least(edges: DataFrame, total: int) -> DataFrame:
+    """``edges`` with the ``least`` neighbour of each ``node``; a busy node's links don't meet in one task.
+
+    A node is busy with over a ``MOST_BUSY``-th of the ``total`` links, so there are few
+    enough of them to broadcast.
+    """
+    nodes = edges.groupBy("node").agg(F.min("near").alias("least"), F.count("*").alias("links"))
+    busy = nodes.where(F.col("links") > max(BUSY, total // MOST_BUSY)).select("node", F.col("least").alias("known"))
+    # where the least is known already, the key only spreads the links
+    key = F.when(F.col("known").isNull(), F.col("node")).otherwise(F.xxhash64("near"))
+    marked = edges.join(F.broadcast(busy), "node", "left").withColumn("key", key)
+    found = marked.join(nodes.select(F.col("node").alias("key"), "least"), "key", "left")
+    return found.select("node", "near", F.coalesce("known", "least").alias("least"))
+
+
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Per linked node its component's smallest node: columns ``node``, ``component``.
 
@@ -14,7 +33,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     smallest node it sees, until each component is a star.  Steps follow the
     logarithm of a component's length, and every step is written to the shared
     folder.  Nodes are only ever aggregated by minimum, so a node with very many
-    links is combined before it is shuffled.  Links with a null end are ignored.
+    links is combined before it is shuffled, and its links are then spread.  Links with a null end are ignored.
     """
     edges = cut_lineage(
         links.where(F.col(a) != F.col(b))
@@ -26,15 +45,13 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     while (now := _state(edges)) != before:
         before = now
         both = edges.unionByName(edges.select(F.col("near").alias("node"), F.col("node").alias("near")))
-        least = both.groupBy("node").agg(F.min("near").alias("least"))
         edges = (
-            both.join(least, "node")
+            _with_least(both, now[0])
             .where(F.col("near") > F.col("node"))
             .select(F.col("near").alias("node"), F.least("least", "node").alias("near"))
             .distinct()
         )
-        least = edges.groupBy("node").agg(F.min("near").alias("least"))
-        edges = edges.join(least, "node").select(
+        edges = _with_least(edges, now[0]).select(
             F.when(F.col("near") == F.col("least"), F.col("node")).otherwise(F.col("near")).alias("node"),
             F.col("least").alias("near"),
         )
