@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from matchframe.operators.history import league_average_goals
+from matchframe.operators.history import league_average_goals, venue_and_rest_features
 from matchframe.operators.ordering import chronological_index, in_ranges
 from matchframe.operators.running import Agg, RecentAgg, earlier_totals, last_k_totals
 from matchframe.operators.stats import exact_median
@@ -54,6 +54,17 @@ def test_no_row_is_copied(spark):
     assert "Generate" not in out._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_all_windows_of_a_team_share_a_shuffle(spark):
+    matches = spark.range(10).selectExpr(
+        "id AS match_id", "timestamp '2020-01-01' AS date", "'a' AS home_team", "'b' AS away_team",
+        "1.0D AS home_goals", "1.0D AS away_goals", "1.0D AS pre_home_xg", "1.0D AS pre_away_xg",
+    )
+    plan = venue_and_rest_features(matches)._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan
+    plan = venue_and_rest_features(matches)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # by team, then by match
+
+
 @pytest.mark.parametrize("hashed", [False, True])
 def test_positions_in_ranges(spark, hashed):
     deal = random.Random(1)
