@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from matchframe.plans import pipeline
 from matchframe.plans import queries as Q
+from matchframe.plans.profiles import PROFILES
+from matchframe.session import cut_lineage
 
 JOBS = [
     "canonical_matches_b", "reject_reasons_b", "cleaning_ledger_b", "venue_history_averages", "recent_form",
@@ -25,3 +28,18 @@ def test_plan_shape(spark, small, name):
 def test_top_n_per_model_limits_before_the_shuffle(spark, small):
     plan = Q.sample_predictions(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_models_read_one_narrow_copy_of_the_history_table(spark, small, monkeypatch):
+    written = {}
+
+    def record(df, name):
+        written[name] = df.columns
+        return cut_lineage(df, name)
+
+    monkeypatch.setattr(pipeline, "cut_lineage", record)
+    profile = PROFILES["scored26"]
+    pipeline.run_profile(profile, spark, small)
+    assert list(written) == ["scored26_clean", "scored26_history", "scored26_split", "scored26_graded"]
+    read = {*profile.features, *pipeline.MATCH_KEEP, "odds_ft_home_team_win_prob", "odds_ft_away_team_win_prob"}
+    assert set(written["scored26_split"]) == {*read, "split_pos"}
