@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from matchframe.operators import models
 from matchframe.plans import pipeline
 from matchframe.plans import queries as Q
 from matchframe.plans.profiles import PROFILES
@@ -43,3 +44,18 @@ def test_models_read_one_narrow_copy_of_the_history_table(spark, small, monkeypa
     assert list(written) == ["scored26_clean", "scored26_history", "scored26_split", "scored26_graded"]
     read = {*profile.features, *pipeline.MATCH_KEEP, "odds_ft_home_team_win_prob", "odds_ft_away_team_win_prob"}
     assert set(written["scored26_split"]) == {*read, "split_pos"}
+
+
+def test_the_written_history_holds_only_what_models_read(spark, small, monkeypatch):
+    written = {}
+
+    def record(df, name):
+        written[name] = df.columns
+        return cut_lineage(df, name)
+
+    for module in (pipeline, models):
+        monkeypatch.setattr(module, "cut_lineage", record)
+    profile = PROFILES["scored26"]
+    pipeline.run_profile(profile, spark, small)
+    assert set(written["scored26_history"]) == set(pipeline.modelling_columns(profile))
+    assert "poisson_rows" not in written  # the split table is written already
