@@ -59,3 +59,15 @@ def test_the_written_history_holds_only_what_models_read(spark, small, monkeypat
     pipeline.run_profile(profile, spark, small)
     assert set(written["scored26_history"]) == set(pipeline.modelling_columns(profile))
     assert "poisson_rows" not in written  # the split table is written already
+
+
+def test_fits_without_history_parse_only_their_columns(spark, small, monkeypatch):
+    written = {}
+
+    def record(df, name):
+        written[name] = df.columns
+        return cut_lineage(df, name)
+
+    monkeypatch.setattr(Q, "cut_lineage", record)
+    Q.fit_bayesian_ridge(spark, small)
+    assert set(written["clean_b"]) == {"match_id", "date", *Q.BASE_COLUMNS}
