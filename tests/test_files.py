@@ -19,3 +19,16 @@ def test_one_file_per_model_whatever_its_name(spark):
         lines = open(manifest[m].file.removeprefix("file:"), encoding="utf-8").read().splitlines()
         assert lines[0] == "total,note"
         assert sorted(lines[1:]) == ["1.235,", "2.235,TypeA", "3.235,TypeA"]
+
+
+def test_rows_become_lines_before_they_move_to_their_file(spark, monkeypatch):
+    rows = [(f"m{i % 3}", i / 8, None if i % 5 else 'a "b",\nc') for i in range(3000)]
+    given = spark.createDataFrame(rows, "model string, half double, note string").repartition(4)
+    moved, repartition = [], type(given).repartition
+    monkeypatch.setattr(type(given), "repartition", lambda df, *by: moved.append(df.columns) or repartition(df, *by))
+    files = {r.model: r.file for r in write_prediction_csv(given, spark, "test_lines").collect()}
+    assert moved == [["model", "place", "line"]] and len(files) == 3
+    for m, file in files.items():
+        read = spark.read.options(header=True, multiLine=True).csv(file).collect()
+        assert len(read) == 1000 and {r.note for r in read} == {None, 'a "b",\nc'}
+        assert open(file.removeprefix("file:"), encoding="utf-8").readline() == "half,note\n"
