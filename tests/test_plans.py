@@ -41,9 +41,9 @@ def test_models_read_one_narrow_copy_of_the_history_table(spark, small, monkeypa
     monkeypatch.setattr(pipeline, "cut_lineage", record)
     profile = PROFILES["scored26"]
     pipeline.run_profile(profile, spark, small)
-    assert list(written) == ["scored26_clean", "scored26_history", "scored26_split", "scored26_graded"]
+    assert list(written) == ["scored26_clean", "scored26_history", "scored26_graded"]
     read = {*profile.features, *pipeline.MATCH_KEEP, "odds_ft_home_team_win_prob", "odds_ft_away_team_win_prob"}
-    assert set(written["scored26_split"]) == {*read, "split_pos"}
+    assert set(written["scored26_history"]) == read - {"split"}
 
 
 def test_the_written_history_holds_only_what_models_read(spark, small, monkeypatch):
@@ -58,7 +58,7 @@ def test_the_written_history_holds_only_what_models_read(spark, small, monkeypat
     profile = PROFILES["scored26"]
     pipeline.run_profile(profile, spark, small)
     assert set(written["scored26_history"]) == set(pipeline.modelling_columns(profile))
-    assert "poisson_rows" not in written  # the split table is written already
+    assert "poisson_rows" not in written  # the history table is written already
 
 
 def test_fits_without_history_parse_only_their_columns(spark, small, monkeypatch):

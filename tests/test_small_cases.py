@@ -13,7 +13,7 @@ from matchframe.operators import grading as G
 from matchframe.operators import history as H
 from matchframe.operators import metrics as MT
 from matchframe.operators.elo import current_ratings, elo_ratings
-from matchframe.operators.ordering import chronological_index, skip_first, time_split
+from matchframe.operators.ordering import chronological_index, skip_first, time_split, with_split
 
 MATCH_SCHEMA = (
     "match_id long, date timestamp, league string, home_team string, away_team string, "
@@ -137,6 +137,15 @@ def test_time_split_of_eleven_rows(spark):
     assert counts == {"train": 6, "validation": 2, "test": 3}
 
 
+@pytest.mark.parametrize("n, copies", [(0, 1), (1, 1), (2, 1), (47, 1), (47, 3)])
+def test_splits_without_positions_are_those_by_position(spark, n, copies):
+    rows = [(i, datetime(2024, 1, 1 + i % 7) if i % 9 else None) for i in range(n)] * copies
+    df = spark.createDataFrame(rows, "match_id long, date timestamp")
+    found, expected = (sorted(map(repr, x.select("match_id", "date", "split").collect()))
+                       for x in (with_split(df, rows=10), time_split(df)))
+    assert found == expected and len(found) == n * copies
+
+
 def test_chronological_index_breaks_ties_by_id(spark):
     same = datetime(2024, 1, 1)
     df = spark.createDataFrame([(5, same), (3, same), (9, datetime(2023, 1, 1))], "match_id long, date timestamp")
